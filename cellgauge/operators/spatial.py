@@ -53,15 +53,16 @@ def point_boxes(points: DataFrame, x: str = "x", y: str = "y",
     )
 
 
-def tower_cells(towers: DataFrame) -> DataFrame:
+def tower_cells(towers: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Served towers with finite coordinates, collapsed per exact position.
 
-    Output: radio, lon, lat, n (rows at that position), total (their range
-    sum), cx, cy.  Infinite or NaN coordinates can never fall in a finite box.
+    Output: radio, lon, lat, the ``by`` columns, n (rows at that position),
+    total (their range sum), cx, cy.  Infinite or NaN coordinates can never
+    fall in a finite box.
     """
     return (
         towers.where(is_served() & is_finite("lon") & is_finite("lat"))
-        .groupBy("radio", "lon", "lat")
+        .groupBy("radio", "lon", "lat", *(by or []))
         .agg(F.count(F.lit(1)).alias("n"), F.sum("range").alias("total"))
         .withColumn("cx", _cell("lon"))
         .withColumn("cy", _cell("lat"))
@@ -95,6 +96,21 @@ def box_totals(points: DataFrame, towers: DataFrame, x: str = "x", y: str = "y",
     return pairs.groupBy(x, y).agg(*aggs)
 
 
+def box_sums(points: DataFrame, towers: DataFrame, x: str = "x", y: str = "y",
+             by: list[str] | None = None, half: int = BOX_HALF_WIDTH) -> DataFrame:
+    """Long form of :func:`box_totals`: per distinct point, served radio and
+    the towers' ``by`` columns, the count ``n`` and range ``total``.
+
+    Only combinations with at least one tower appear.
+    """
+    by = by or []
+    distinct_points = points.select(x, y).where(
+        F.col(x).isNotNull() & F.col(y).isNotNull()).distinct()
+    pairs = point_boxes(distinct_points, x, y, half).join(tower_cells(towers, by), ["cx", "cy"]).where(_in_box())
+    return pairs.groupBy(x, y, "radio", *by).agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total"))
+
+
 def box_pairs(points: DataFrame, towers: DataFrame, x: str = "x", y: str = "y",
               half: int = BOX_HALF_WIDTH) -> DataFrame:
     """Every (point row, tower row) pair with the tower inside the point's box.
