@@ -85,9 +85,20 @@ def box_totals(points: DataFrame, towers: DataFrame, x: str = "x", y: str = "y",
     Output: x, y, then n_<RADIO> and total_<RADIO> for each served radio.
     Points whose box holds no served tower do not appear.
     """
+    return box_totals_from_cells(points, tower_cells(towers), x, y, half)
+
+
+def box_totals_from_cells(points: DataFrame, cells: DataFrame, x: str = "x", y: str = "y",
+                          half: int = BOX_HALF_WIDTH) -> DataFrame:
+    """:func:`box_totals` against towers already collapsed by :func:`tower_cells`.
+
+    Long-running jobs collapse the towers once and store the cells partitioned
+    by ``cx``; joining a few points against that table then reads only the
+    longitude folders the points touch (dynamic partition pruning).
+    """
     distinct_points = points.select(x, y).where(
         F.col(x).isNotNull() & F.col(y).isNotNull()).distinct()
-    pairs = point_boxes(distinct_points, x, y, half).join(tower_cells(towers), ["cx", "cy"]).where(_in_box())
+    pairs = point_boxes(distinct_points, x, y, half).join(cells, ["cx", "cy"]).where(_in_box())
     aggs = []
     for radio in SERVED_RADIOS:
         hit = F.col("radio") == F.lit(radio)
