@@ -38,15 +38,40 @@ def range_quantiles(towers: DataFrame) -> DataFrame:
         F.col("s.q")[0].alias("p50"), F.col("s.q")[1].alias("p90"), F.col("s.q")[2].alias("p99"))
 
 
+# Radio values with fewer kept rows than this get an exact distinct count: a
+# sketch's relative error is largest on small sets, and small sets are cheap.
+EXACT_BELOW_ROWS = 100_000
+# Most radio values whose small-set list is broadcast; beyond it the list is
+# joined with a shuffle instead.
+BROADCAST_MAX_VALUES = 10_000
+
+
 def distinct_towers(towers_raw: DataFrame) -> DataFrame:
-    """Per exact radio value: exact row count and approximate number of
-    distinct towers (mcc, net, area, cell all present)."""
+    """Per exact radio value: exact row count and the number of distinct
+    towers (mcc, net, area, cell all present), within 2 %.
+
+    Large radio values use a HyperLogLog++ sketch (one pass, partial
+    aggregation); small ones are counted exactly by a two-stage distinct
+    restricted to them.
+    """
     key_cols = ["mcc", "net", "area", "cell"]
     complete = F.lit(True)
     for c in key_cols:
         complete = complete & F.col(c).isNotNull()
     tower = F.when(complete, F.struct(*key_cols))
-    return towers_raw.groupBy("radio").agg(
+    stats = towers_raw.groupBy("radio").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct(tower, DISTINCT_RSD).alias("n_towers"),
+        F.approx_count_distinct(tower, DISTINCT_RSD).alias("n_sketch"),
+    )
+    small = stats.where(F.col("n_rows") < EXACT_BELOW_ROWS).select("radio")
+    if small.count() <= BROADCAST_MAX_VALUES:
+        small = F.broadcast(small)
+    exact = (
+        towers_raw.join(small, "radio", "left_semi").where(complete)
+        .select("radio", *key_cols).distinct()
+        .groupBy("radio").agg(F.count(F.lit(1)).alias("n_exact"))
     )
+    return stats.join(exact, "radio", "left").select(
+        "radio", "n_rows",
+        F.when(F.col("n_rows") < EXACT_BELOW_ROWS, F.coalesce("n_exact", F.lit(0)))
+        .otherwise(F.col("n_sketch")).cast("long").alias("n_towers"))

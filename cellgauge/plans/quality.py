@@ -13,6 +13,7 @@ from cellgauge import sql_fragments as Q
 from cellgauge.functions.towers import is_kept
 from cellgauge.operators import approx, profile
 from cellgauge.operators.clean import clean_towers, rejected_rows, route_by_radio, served_state
+from cellgauge.operators.impute import predict_missing_range
 from cellgauge.operators.state import upsert_state
 from cellgauge.schema import RAW_COLUMNS
 from cellgauge.sources import tables
@@ -105,6 +106,13 @@ def upsert_tower_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_state(*_both(spark, tables_dir))
 
 
+def impute_missing_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported rows missing only their range, with a predicted range from
+    known towers of the same radio nearby."""
+    exported = profile.exports_of(*_both(spark, tables_dir))
+    return predict_missing_range(exported, exported)
+
+
 def _kept_union(cols: str) -> str:
     return (f"SELECT {cols} FROM tower_snapshot WHERE {Q.kept()} "
             f"UNION ALL SELECT {cols} FROM tower_diffs WHERE {Q.kept()}")
