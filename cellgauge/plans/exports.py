@@ -51,8 +51,8 @@ SELECT path,
             THEN 'full' ELSE 'diff' END AS kind,
        {_DATE} AS export_date,
        COUNT(*) AS n_lines,
-       COUNT(*) FILTER (WHERE {_IS_DATA}) AS n_data,
-       COUNT(*) FILTER (WHERE {_IS_DATA} AND {_FIELDS} <> 14) AS n_bad_shape
+       COALESCE(SUM(CASE WHEN {_IS_DATA} THEN 1 ELSE 0 END), 0) AS n_data,
+       COALESCE(SUM(CASE WHEN {_IS_DATA} AND {_FIELDS} <> 14 THEN 1 ELSE 0 END), 0) AS n_bad_shape
 FROM export_lines GROUP BY path
 """
 

@@ -67,8 +67,8 @@ FROM v JOIN m USING (request_id)
 LOOKUP_VOLUME_BY_HOUR_SQL = f"""
 WITH p AS ({PARSE_LOOKUP_REQUESTS_SQL})
 SELECT date_trunc('hour', requested_at) AS hour, COUNT(*) AS n_requests,
-       COUNT(*) FILTER (WHERE reason = 'ok') AS n_valid,
-       COUNT(*) FILTER (WHERE reason <> 'ok') AS n_rejected,
-       COUNT(DISTINCT (lon, lat)) FILTER (WHERE reason = 'ok') AS n_points
+       COALESCE(SUM(CASE WHEN reason = 'ok' THEN 1 ELSE 0 END), 0) AS n_valid,
+       COALESCE(SUM(CASE WHEN reason <> 'ok' THEN 1 ELSE 0 END), 0) AS n_rejected,
+       COUNT(DISTINCT CASE WHEN reason = 'ok' THEN (lon, lat) END) AS n_points
 FROM p GROUP BY 1
 """

@@ -130,11 +130,11 @@ FROM k GROUP BY radio
 """
 
 _PROBLEMS_SQL = """
-  SELECT 'lon_out_of_range' AS problem, COUNT(*) FILTER (WHERE NOT (lon BETWEEN -180 AND 180)) AS n_rows FROM k
-  UNION ALL SELECT 'lat_out_of_range', COUNT(*) FILTER (WHERE NOT (lat BETWEEN -90 AND 90)) FROM k
-  UNION ALL SELECT 'range_not_positive', COUNT(*) FILTER (WHERE range <= 0) FROM k
-  UNION ALL SELECT 'unserved_radio', COUNT(*) FILTER (WHERE radio NOT IN ('GSM', 'UMTS', 'CDMA', 'LTE')) FROM k
-  UNION ALL SELECT 'updated_before_created', COUNT(*) FILTER (WHERE updated < created) FROM k
+  SELECT 'lon_out_of_range' AS problem, COALESCE(SUM(CASE WHEN NOT (lon BETWEEN -180 AND 180) THEN 1 ELSE 0 END), 0) AS n_rows FROM k
+  UNION ALL SELECT 'lat_out_of_range', COALESCE(SUM(CASE WHEN NOT (lat BETWEEN -90 AND 90) THEN 1 ELSE 0 END), 0) FROM k
+  UNION ALL SELECT 'range_not_positive', COALESCE(SUM(CASE WHEN range <= 0 THEN 1 ELSE 0 END), 0) FROM k
+  UNION ALL SELECT 'unserved_radio', COALESCE(SUM(CASE WHEN radio NOT IN ('GSM', 'UMTS', 'CDMA', 'LTE') THEN 1 ELSE 0 END), 0) FROM k
+  UNION ALL SELECT 'updated_before_created', COALESCE(SUM(CASE WHEN updated < created THEN 1 ELSE 0 END), 0) FROM k
 """
 
 INVALID_VALUE_REPORT_SQL = f"""
@@ -163,12 +163,12 @@ _HAS_KEY = ("radio IS NOT NULL AND mcc IS NOT NULL AND net IS NOT NULL AND area
 
 DAILY_DIFF_VOLUME_SQL = f"""
 WITH v AS (SELECT export_date, COUNT(*) AS rows_read,
-                  COUNT(*) FILTER (WHERE {Q.kept()}) AS rows_kept
+                  COALESCE(SUM(CASE WHEN {Q.kept()} THEN 1 ELSE 0 END), 0) AS rows_kept
            FROM tower_diffs GROUP BY export_date),
 t AS (SELECT DISTINCT export_date, radio, mcc, net, area, cell FROM tower_diffs WHERE {_HAS_KEY}),
 s AS ({_SNAP_KEYS}),
-c AS (SELECT t.export_date, COUNT(*) FILTER (WHERE s.radio IS NOT NULL) AS towers_restated,
-             COUNT(*) FILTER (WHERE s.radio IS NULL) AS towers_new
+c AS (SELECT t.export_date, COALESCE(SUM(CASE WHEN s.radio IS NOT NULL THEN 1 ELSE 0 END), 0) AS towers_restated,
+             COALESCE(SUM(CASE WHEN s.radio IS NULL THEN 1 ELSE 0 END), 0) AS towers_new
       FROM t LEFT JOIN s USING (radio, mcc, net, area, cell) GROUP BY t.export_date)
 SELECT v.export_date, v.rows_read, v.rows_kept, COALESCE(c.towers_restated, 0) AS towers_restated,
        COALESCE(c.towers_new, 0) AS towers_new
@@ -204,11 +204,11 @@ FROM tower_diffs d JOIN one USING (radio, mcc, net, area, cell)
 LOAD_SUMMARY_SQL = f"""
 WITH e AS ({_EXPORTS})
 SELECT export_date, COUNT(*) AS rows_read,
-       COUNT(*) FILTER (WHERE {Q.kept()}) AS rows_kept,
-       COUNT(*) FILTER (WHERE radio IS NOT DISTINCT FROM 'NR') AS dropped_nr,
-       COUNT(*) FILTER (WHERE radio IS DISTINCT FROM 'NR' AND NOT COALESCE({Q.kept()}, false)) AS dropped_incomplete,
-       COUNT(*) FILTER (WHERE {Q.kept()} AND radio IN {Q.SERVED_LIST}) AS kept_served,
-       COUNT(*) FILTER (WHERE {Q.kept()} AND radio NOT IN {Q.SERVED_LIST}) AS kept_unserved
+       COALESCE(SUM(CASE WHEN {Q.kept()} THEN 1 ELSE 0 END), 0) AS rows_kept,
+       COALESCE(SUM(CASE WHEN radio IS NOT DISTINCT FROM 'NR' THEN 1 ELSE 0 END), 0) AS dropped_nr,
+       COALESCE(SUM(CASE WHEN radio IS DISTINCT FROM 'NR' AND NOT COALESCE({Q.kept()}, false) THEN 1 ELSE 0 END), 0) AS dropped_incomplete,
+       COALESCE(SUM(CASE WHEN {Q.kept()} AND radio IN {Q.SERVED_LIST} THEN 1 ELSE 0 END), 0) AS kept_served,
+       COALESCE(SUM(CASE WHEN {Q.kept()} AND radio NOT IN {Q.SERVED_LIST} THEN 1 ELSE 0 END), 0) AS kept_unserved
 FROM e GROUP BY export_date
 """
 

@@ -5,10 +5,12 @@ these pieces; the statements are written for DuckDB over the raw tables
 (tower_snapshot, tower_diffs, probes, ...) registered as views.
 """
 
-# Predicate of a kept row (cleaning), for a table aliased as given.
+# Predicate of a kept row (cleaning), for a table aliased as given.  NaN is
+# tested on the value's text: DuckDB 2.0 mis-applies isnan() when it pushes the
+# test into a Parquet scan.
 KEPT = ("{t}radio IS NOT NULL AND {t}lat IS NOT NULL AND {t}lon IS NOT NULL "
-        "AND {t}range IS NOT NULL AND NOT isnan({t}lat) AND NOT isnan({t}lon) "
-        "AND {t}radio <> 'NR'")
+        "AND {t}range IS NOT NULL AND CAST({t}lat AS VARCHAR) NOT IN ('nan', '-nan') "
+        "AND CAST({t}lon AS VARCHAR) NOT IN ('nan', '-nan') AND {t}radio <> 'NR'")
 
 
 def kept(alias: str = "") -> str:
