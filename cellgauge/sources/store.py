@@ -67,9 +67,12 @@ def _to_files(towers: DataFrame, extra: list[str]) -> DataFrame:
 
 
 def _spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *keys, "lon").sortWithinPartitions(*keys, "lon", "lat")
+    """Range-partition on keys and longitude, sorted within each partition.
+
+    No partition count is fixed, so adaptive execution sizes the write tasks
+    from the data (coalescing small ranges).
+    """
+    return df.repartitionByRange(*keys, "lon").sortWithinPartitions(*keys, "lon", "lat")
 
 
 def write_towers(towers: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -101,7 +104,16 @@ def write_one_date(towers: DataFrame, root: str, day) -> None:
 
 
 def _from_files(df: DataFrame, extra: list[str]) -> DataFrame:
-    return df.select(*extra, F.coalesce("radio_text", "radio").alias("radio"), "lat", "lon", "range")
+    """Stored rows with their radio restored.
+
+    Written as two branches so that a filter on radio stays a filter on the
+    partition column for ordinary values (only matching folders are read),
+    while long values come from the NULL-radio folder alone.
+    """
+    plain = df.where(F.col("radio_text").isNull()).select(*extra, "radio", "lat", "lon", "range")
+    long_values = df.where(F.col("radio").isNull() & F.col("radio_text").isNotNull()).select(
+        *extra, F.col("radio_text").alias("radio"), "lat", "lon", "range")
+    return plain.unionByName(long_values)
 
 
 def read_towers(spark: SparkSession, path: str) -> DataFrame:
