@@ -47,11 +47,17 @@ def rounded_mean(total: str, count: str) -> Column:
     return F.when(F.col(count) > 0, signed.cast("double") / F.lit(float(scale)))
 
 
+def label_no_coverage(avg: Column | str) -> Column:
+    """The text 'None' (never NULL) for a missing mean: no tower in the box."""
+    a = F.col(avg) if isinstance(avg, str) else avg
+    return F.when(a.isNull(), F.lit("None"))
+
+
 def grade(avg: Column | str) -> Column:
     """'None' for no towers, else 'Poor' up to 1000, 'Medium' up to 1500, 'Great' above."""
     a = F.col(avg) if isinstance(avg, str) else avg
     return (
-        F.when(a.isNull(), F.lit("None"))
+        label_no_coverage(a)
         .when(a <= F.lit(POOR_MAX_RANGE), F.lit("Poor"))
         .when(a <= F.lit(MEDIUM_MAX_RANGE), F.lit("Medium"))
         .otherwise(F.lit("Great"))

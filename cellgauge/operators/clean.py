@@ -12,7 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.functions.towers import drop_reason, is_finite, is_kept, is_served
-from cellgauge.schema import RAW_COLUMNS, SERVED_RADIOS, TOWER_COLUMNS
+from cellgauge.schema import EXCLUDED_RADIO, RAW_COLUMNS, SERVED_RADIOS, TOWER_COLUMNS
+
+
+def project_towers(raw: DataFrame) -> DataFrame:
+    """The four kept columns (radio, lat, lon, range) of every row, duplicates kept."""
+    return raw.select(*TOWER_COLUMNS)
+
+
+def exclude_radio(towers: DataFrame, radio: str = EXCLUDED_RADIO) -> DataFrame:
+    """Rows whose radio is not exactly ``radio``; a NULL radio fails the test too."""
+    return towers.where(F.col("radio") != F.lit(radio))
+
+
+def drop_incomplete(towers: DataFrame) -> DataFrame:
+    """Rows with radio, lat, lon and range present and lat, lon not NaN."""
+    return towers.na.drop(subset=TOWER_COLUMNS)
 
 
 def clean_towers(raw: DataFrame) -> DataFrame:

@@ -12,17 +12,39 @@ from pyspark.sql import DataFrame, SparkSession
 from cellgauge import sql_fragments as Q
 from cellgauge.functions.towers import is_kept
 from cellgauge.operators import approx, profile
-from cellgauge.operators.clean import clean_towers, rejected_rows, route_by_radio, served_state
+from cellgauge.operators.clean import (
+    clean_towers, drop_incomplete, exclude_radio, project_towers, rejected_rows, route_by_radio, served_state)
 from cellgauge.operators.impute import predict_missing_range
 from cellgauge.operators.state import upsert_state
 from cellgauge.schema import RAW_COLUMNS
 from cellgauge.sources import tables
+from cellgauge.sources.store import repartition_by_radio
 
 
 def _both(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return tables.snapshot(spark, tables_dir), tables.diffs(spark, tables_dir)
 
 
+def project_towers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every snapshot row reduced to radio, lat, lon, range."""
+    return project_towers(tables.snapshot(spark, tables_dir))
+
+
+def exclude_radio_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projected snapshot rows without the excluded radio."""
+    return exclude_radio(project_towers(tables.snapshot(spark, tables_dir)))
+
+
+def drop_incomplete_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projected snapshot rows with no NULL or NaN among the four columns."""
+    return drop_incomplete(project_towers(tables.snapshot(spark, tables_dir)))
+
+
+def repartition_by_radio_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept snapshot rows, shuffled so each radio's rows sit together."""
+    return repartition_by_radio(clean_towers(tables.snapshot(spark, tables_dir)))
+
+
 def clean_towers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept snapshot rows as radio, lat, lon, range."""
     return clean_towers(tables.snapshot(spark, tables_dir))
@@ -118,7 +140,13 @@ def _kept_union(cols: str) -> str:
             f"UNION ALL SELECT {cols} FROM tower_diffs WHERE {Q.kept()}")
 
 
+PROJECT_TOWERS_SQL = "SELECT radio, lat, lon, range FROM tower_snapshot"
+EXCLUDE_RADIO_SQL = "SELECT radio, lat, lon, range FROM tower_snapshot WHERE radio <> 'NR'"
+DROP_INCOMPLETE_SQL = ("SELECT radio, lat, lon, range FROM tower_snapshot WHERE radio IS NOT NULL "
+                       "AND lat IS NOT NULL AND lon IS NOT NULL AND range IS NOT NULL "
+                       "AND CAST(lat AS VARCHAR) NOT IN ('nan', '-nan') AND CAST(lon AS VARCHAR) NOT IN ('nan', '-nan')")
 CLEAN_TOWERS_SQL = Q.SNAPSHOT_STATE
+REPARTITION_BY_RADIO_SQL = Q.SNAPSHOT_STATE
 ROUTE_BY_RADIO_SQL = f"SELECT * FROM ({Q.SNAPSHOT_STATE}) WHERE radio IN {Q.SERVED_LIST}"
 UNION_SNAPSHOT_AND_DIFFS_SQL = Q.SERVED_STATE
 

@@ -66,6 +66,15 @@ def _to_files(towers: DataFrame, extra: list[str]) -> DataFrame:
     )
 
 
+def repartition_by_radio(towers: DataFrame) -> DataFrame:
+    """Towers shuffled so that each radio's rows are written together.
+
+    Range partitioning on (radio, lon) rather than hashing on radio alone: a
+    crowded radio spreads over many tasks, each holding a band of longitudes.
+    """
+    return _spread(towers, ["radio"])
+
+
 def _spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """Range-partition on keys and longitude, sorted within each partition.
 

@@ -9,6 +9,10 @@ from cellgauge.plans import timeline as tl
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
+    ("project_towers", q.project_towers_job, q.PROJECT_TOWERS_SQL),
+    ("exclude_radio", q.exclude_radio_job, q.EXCLUDE_RADIO_SQL),
+    ("drop_incomplete", q.drop_incomplete_job, q.DROP_INCOMPLETE_SQL),
+    ("repartition_by_radio", q.repartition_by_radio_job, q.REPARTITION_BY_RADIO_SQL),
     ("clean_towers", q.clean_towers_job, q.CLEAN_TOWERS_SQL),
     ("route_by_radio", q.route_by_radio_job, q.ROUTE_BY_RADIO_SQL),
     ("union_snapshot_and_diffs", q.union_snapshot_and_diffs, q.UNION_SNAPSHOT_AND_DIFFS_SQL),
