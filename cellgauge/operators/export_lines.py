@@ -41,22 +41,23 @@ def inventory(lines: DataFrame) -> DataFrame:
 
 def line_problems(lines: DataFrame) -> DataFrame:
     """Data lines that are malformed or lose values when typed, with the first
-    problem: short_row, long_row, bad_integer or bad_double."""
-    rows = data_lines(lines).select(
+    problem: short_row, long_row, bad_integer or bad_double.
+
+    The fields of each kind are tested with one ``exists`` over an array of
+    them, which keeps the generated code small for fourteen columns.
+    """
+    split = data_lines(lines).select(
         "path", "line_no", T.field_count(F.col("line")).alias("n_fields"),
         T.split_fields(F.col("line")).alias("f"))
-    value = {name: T.field_value(F.get(F.col("f"), i)) for i, name in enumerate(RAW_COLUMNS)}
-    ints_ok = F.lit(True)
-    for name in INTEGER_COLUMNS:
-        ints_ok = ints_ok & T.is_integer_text(value[name])
-    doubles_ok = F.lit(True)
-    for name in DOUBLE_COLUMNS:
-        doubles_ok = doubles_ok & T.is_double_text(value[name])
+    ints = F.array(*[F.get(F.col("f"), RAW_COLUMNS.index(c)) for c in INTEGER_COLUMNS])
+    doubles = F.array(*[F.get(F.col("f"), RAW_COLUMNS.index(c)) for c in DOUBLE_COLUMNS])
+    bad_int = F.exists(ints, lambda v: ~T.is_integer_text(T.field_value(v)))
+    bad_double = F.exists(doubles, lambda v: ~T.is_double_text(T.field_value(v)))
     n = len(RAW_COLUMNS)
     problem = (
         F.when(F.col("n_fields") < n, F.lit("short_row"))
         .when(F.col("n_fields") > n, F.lit("long_row"))
-        .when(~ints_ok, F.lit("bad_integer"))
-        .when(~doubles_ok, F.lit("bad_double"))
+        .when(bad_int, F.lit("bad_integer"))
+        .when(bad_double, F.lit("bad_double"))
     )
-    return rows.select("path", "line_no", problem.alias("problem")).where(F.col("problem").isNotNull())
+    return split.select("path", "line_no", problem.alias("problem")).where(F.col("problem").isNotNull())
