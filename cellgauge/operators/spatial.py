@@ -10,10 +10,21 @@ range condition as a nested-loop join, so the join runs on a grid instead:
   runs on the candidate pairs.
 
 A tower sits in exactly one cell, so each pair is found once and nothing needs
-deduplicating.  Before the join, towers are collapsed per exact (radio, lon,
-lat) with their count and range total: exact copies (which may be a large share
-of an export) become one row before the shuffle.  Hot cells are left to
-adaptive execution, which splits oversized join partitions at run time.
+deduplicating.  Three measures keep crowded places cheap:
+
+* towers are collapsed per exact (radio, lon, lat) with their count and range
+  total, so exact copies (possibly a large share of an export) become one row
+  before the shuffle;
+* repeated points are looked up once;
+* a cell lying wholly inside a box contributes its per-cell totals instead of
+  its towers, so a point inside a crowded city cell never compares that
+  cell's towers one by one; only cells cut by the box edge are joined tower by
+  tower.
+
+The point side is small next to the towers and is normally broadcast (Spark
+checks its size at planning and again, with adaptive execution, at run time);
+when it is not, adaptive execution splits oversized cell partitions of the
+shuffle join.
 """
 
 from __future__ import annotations
@@ -96,9 +107,7 @@ def box_totals_from_cells(points: DataFrame, cells: DataFrame, x: str = "x", y:
     by ``cx``; joining a few points against that table then reads only the
     longitude folders the points touch (dynamic partition pruning).
     """
-    distinct_points = points.select(x, y).where(
-        F.col(x).isNotNull() & F.col(y).isNotNull()).distinct()
-    pairs = point_boxes(distinct_points, x, y, half).join(cells, ["cx", "cy"]).where(_in_box())
+    pairs = box_contributions(points, cells, x, y, [], half)
     aggs = []
     for radio in SERVED_RADIOS:
         hit = F.col("radio") == F.lit(radio)
@@ -107,6 +116,42 @@ def box_totals_from_cells(points: DataFrame, cells: DataFrame, x: str = "x", y:
     return pairs.groupBy(x, y).agg(*aggs)
 
 
+def _cell_inside_box() -> F.Column:
+    """True when the whole cell [cx, cx+1) x [cy, cy+1) lies inside the box."""
+    size = F.lit(float(CELL_DEGREES))
+    cx, cy = F.col("cx") * size, F.col("cy") * size
+    return (
+        (F.col("lon_min") <= cx) & (cx + size <= F.col("lon_max"))
+        & (F.col("lat_min") <= cy) & (cy + size <= F.col("lat_max"))
+    )
+
+
+def box_contributions(points: DataFrame, cells: DataFrame, x: str, y: str, by: list[str],
+                      half: int = BOX_HALF_WIDTH) -> DataFrame:
+    """Per distinct point, partial (radio, ``by``, n, total) contributions.
+
+    A cell lying wholly inside a point's box contributes its per-cell totals,
+    so its towers are never compared one by one; only cells cut by the box
+    edge are joined tower by tower with the exact box test.  A point inside a
+    crowded cell therefore costs one row for that cell, however many towers it
+    holds.
+    """
+    distinct_points = points.select(x, y).where(
+        F.col(x).isNotNull() & F.col(y).isNotNull()).distinct()
+    boxes = point_boxes(distinct_points, x, y, half).withColumn("inside", _cell_inside_box())
+    per_cell = cells.groupBy("radio", "cx", "cy", *by).agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total"))
+    whole = (
+        boxes.where(F.col("inside")).join(per_cell, ["cx", "cy"])
+        .select(x, y, "radio", *by, "n", "total")
+    )
+    edge = (
+        boxes.where(~F.col("inside")).join(cells, ["cx", "cy"]).where(_in_box())
+        .select(x, y, "radio", *by, "n", "total")
+    )
+    return whole.unionByName(edge)
+
+
 def box_sums(points: DataFrame, towers: DataFrame, x: str = "x", y: str = "y",
              by: list[str] | None = None, half: int = BOX_HALF_WIDTH) -> DataFrame:
     """Long form of :func:`box_totals`: per distinct point, served radio and
@@ -115,9 +160,7 @@ def box_sums(points: DataFrame, towers: DataFrame, x: str = "x", y: str = "y",
     Only combinations with at least one tower appear.
     """
     by = by or []
-    distinct_points = points.select(x, y).where(
-        F.col(x).isNotNull() & F.col(y).isNotNull()).distinct()
-    pairs = point_boxes(distinct_points, x, y, half).join(tower_cells(towers, by), ["cx", "cy"]).where(_in_box())
+    pairs = box_contributions(points, tower_cells(towers, by), x, y, by, half)
     return pairs.groupBy(x, y, "radio", *by).agg(
         F.sum("n").alias("n"), F.sum("total").alias("total"))
 
