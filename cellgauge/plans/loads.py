@@ -15,14 +15,16 @@ within a date), so rerunning any load leaves the store unchanged.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellgauge.functions.files import export_date, file_stem
 from cellgauge.operators.clean import clean_dated, clean_towers, rejected_rows
 from cellgauge.sources import exports, store
 from cellgauge.sources.serving import ServingTarget, publish
-from cellgauge.schema import RAW_COLUMNS
+from cellgauge.schema import RAW_COLUMNS, RAW_SCHEMA
 
 
 def _retire_diffs(spark: SparkSession, root: str) -> None:
@@ -32,16 +34,48 @@ def _retire_diffs(spark: SparkSession, root: str) -> None:
     empty.write.mode("overwrite").partitionBy("export_date", "radio").parquet(store.diffs_path(root))
 
 
+def quarantine_path(root: str) -> str:
+    """Folder beside the store holding the rows that cleaning dropped."""
+    return f"{root.rstrip('/')}/quarantine"
+
+
+def _write_quarantine(raw_with_dates: DataFrame, root: str) -> None:
+    """Replace the quarantined rows of the exports present in ``raw_with_dates``."""
+    (rejected_rows(raw_with_dates).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("export_date").parquet(quarantine_path(root)))
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined rows: export_date, reason and the 14 raw columns."""
+    schema = T.StructType([T.StructField("reason", T.StringType()), *RAW_SCHEMA.fields,
+                           T.StructField("export_date", T.DateType())])
+    try:
+        df = spark.read.schema(schema).parquet(quarantine_path(root))
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        df = spark.createDataFrame([], schema)
+    return df.select("export_date", "reason", *RAW_COLUMNS)
+
+
 def load_snapshot(spark: SparkSession, source: str | list[str], root: str,
                   serving: ServingTarget | None = None, table_name: str | None = None) -> None:
     """Full load: clean every full export under ``source`` into the store.
 
-    The snapshot folder is replaced, earlier diffs are retired, the store may
-    be registered as catalog table ``table_name``, and the four serving tables
-    are replaced from the stored rows (read back with radio pruning).
+    The snapshot folder is replaced, earlier diffs are retired, dropped rows
+    are kept with their reason in the quarantine beside the store, the store
+    may be registered as catalog table ``table_name``, and the four serving
+    tables are replaced from the stored rows (read back with radio pruning).
+    The typed export is persisted for the two writes, so a gzip file is
+    decompressed once.
     """
-    towers = clean_towers(exports.scan_snapshot_csv(spark, source))
-    store.write_towers(towers, store.snapshot_path(root), mode="overwrite")
+    raw = exports.scan_snapshot_csv(spark, source).withColumn(
+        "export_date", F.lit(None).cast("date")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.write_towers(clean_towers(raw), store.snapshot_path(root), mode="overwrite")
+        _write_quarantine(raw, root)
+    finally:
+        raw.unpersist()
     _retire_diffs(spark, root)
     if table_name:
         store.register_table(spark, table_name, store.snapshot_path(root))
@@ -58,8 +92,12 @@ def load_daily_diff(spark: SparkSession, source_dir: str, day, root: str,
     A missing file raises before anything changes.  A radio without rows
     publishes nothing.
     """
-    raw = exports.scan_daily_diff(spark, source_dir, day)
-    store.write_one_date(clean_towers(raw), root, day)
+    raw = exports.scan_daily_diff(spark, source_dir, day).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.write_one_date(clean_towers(raw), root, day)
+        _write_quarantine(raw, root)
+    finally:
+        raw.unpersist()
     if serving is not None:
         publish(store.read_towers(spark, store.date_path(root, day)), serving, "append")
 
@@ -67,8 +105,12 @@ def load_daily_diff(spark: SparkSession, source_dir: str, day, root: str,
 def backfill_daily_diffs(spark: SparkSession, source_dir: str, root: str) -> None:
     """Load every export date found under ``source_dir`` in one job; each date
     present replaces its earlier partitions and all other dates stay."""
-    rows = clean_dated(exports.scan_all_diffs(spark, source_dir))
-    store.write_dated_towers(rows, store.diffs_path(root), replace_dates=True)
+    raw = exports.scan_all_diffs(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.write_dated_towers(clean_dated(raw), store.diffs_path(root), replace_dates=True)
+        _write_quarantine(raw, root)
+    finally:
+        raw.unpersist()
 
 
 def load_raw_export_files(spark: SparkSession, source_dir: str, root: str) -> None:
@@ -90,11 +132,6 @@ def rebuild_serving_tables(spark: SparkSession, root: str, serving: ServingTarge
     publish(store.served_state_from_store(spark, root), serving, "overwrite")
 
 
-def quarantine(raw_with_dates: DataFrame, path: str) -> None:
-    """Write the rows that cleaning drops, with their reason, beside the store."""
-    rejected_rows(raw_with_dates).write.mode("overwrite").partitionBy("reason").parquet(path)
-
-
 def land_raw_exports(spark: SparkSession, source_dir: str, raw_root: str) -> None:
     """Keep every export file under ``source_dir`` with all fourteen columns as
     text, partitioned by export date (the full export under a NULL date).

@@ -174,3 +174,18 @@ def test_catalog_names_keep_their_paths(spark, folder):
     rows = sorted((r.radio or "", r.range) for r in store.read_table_towers(spark.newSession(), "towers_a_test").collect())
     assert rows == [("", 4), ("GSM", 3)]
     assert store.read_towers(spark, b).count() == 2
+
+
+def test_loads_quarantine_dropped_rows(spark, folder):
+    _write(os.path.join(folder, "full", "cell_towers.csv.gz"), DIRTY, True)
+    _diff(folder, "2026-10-01", DIRTY[:4])
+    root = os.path.join(folder, "store")
+    loads.load_snapshot(spark, os.path.join(folder, "full"), root)
+    loads.load_daily_diff(spark, os.path.join(folder, "diffs"), "2026-10-01", root)
+    loads.load_daily_diff(spark, os.path.join(folder, "diffs"), "2026-10-01", root)
+    q = loads.read_quarantine(spark, root).collect()
+    snap = [r for r in q if r.export_date is None]
+    assert len(snap) == len(DIRTY) - len(KEPT_AREAS)
+    assert sorted(r.area for r in snap if r.reason == "excluded_radio") == [2]
+    day = [r for r in q if r.export_date is not None]
+    assert sorted((r.area, r.reason) for r in day) == [(2, "excluded_radio"), (3, "missing_value")]
