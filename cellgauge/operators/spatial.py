@@ -40,11 +40,19 @@ from cellgauge.schema import BOX_HALF_WIDTH, SERVED_RADIOS
 # covers at most three cells along each axis.
 CELL_DEGREES = 1
 
+# Most distinct touched cells for which towers are first narrowed to those
+# cells with a broadcast semi-join (16 bytes a cell, so at most a few MB).
+MAX_NARROWING_CELLS = 200_000
+
 
 def _cell(col: str) -> F.Column:
     return F.floor(F.col(col) / F.lit(float(CELL_DEGREES)))
 
 
+def _distinct_points(points: DataFrame, x: str, y: str) -> DataFrame:
+    return points.select(x, y).where(F.col(x).isNotNull() & F.col(y).isNotNull()).distinct()
+
+
 def point_boxes(points: DataFrame, x: str = "x", y: str = "y",
                 half: int = BOX_HALF_WIDTH) -> DataFrame:
     """Points with their box edges, one row per grid cell the box touches.
@@ -64,20 +72,34 @@ def point_boxes(points: DataFrame, x: str = "x", y: str = "y",
     )
 
 
-def tower_cells(towers: DataFrame, by: list[str] | None = None) -> DataFrame:
+def tower_cells(towers: DataFrame, by: list[str] | None = None,
+                touched: DataFrame | None = None) -> DataFrame:
     """Served towers with finite coordinates, collapsed per exact position.
 
     Output: radio, lon, lat, the ``by`` columns, n (rows at that position),
     total (their range sum), cx, cy.  Infinite or NaN coordinates can never
-    fall in a finite box.
+    fall in a finite box.  With ``touched`` (distinct cx, cy), towers outside
+    those cells are dropped before the collapse.
     """
-    return (
+    served = (
         towers.where(is_served() & is_finite("lon") & is_finite("lat"))
-        .groupBy("radio", "lon", "lat", *(by or []))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("range").alias("total"))
         .withColumn("cx", _cell("lon"))
         .withColumn("cy", _cell("lat"))
     )
+    if touched is not None:
+        served = served.join(F.broadcast(touched), ["cx", "cy"], "left_semi")
+    return served.groupBy("radio", "lon", "lat", "cx", "cy", *(by or [])).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("range").alias("total"))
+
+
+def touched_cells(boxes: DataFrame) -> DataFrame | None:
+    """The distinct cells the boxes touch, when few enough to broadcast.
+
+    Counting them is a small job over the points; beyond the limit no
+    narrowing is done (the result is the same, only the work differs).
+    """
+    cells = boxes.select("cx", "cy").distinct()
+    return cells if cells.count() <= MAX_NARROWING_CELLS else None
 
 
 def _in_box() -> F.Column:
@@ -96,7 +118,8 @@ def box_totals(points: DataFrame, towers: DataFrame, x: str = "x", y: str = "y",
     Output: x, y, then n_<RADIO> and total_<RADIO> for each served radio.
     Points whose box holds no served tower do not appear.
     """
-    return box_totals_from_cells(points, tower_cells(towers), x, y, half)
+    boxes = point_boxes(_distinct_points(points, x, y), x, y, half)
+    return box_totals_from_cells(points, tower_cells(towers, None, touched_cells(boxes)), x, y, half)
 
 
 def box_totals_from_cells(points: DataFrame, cells: DataFrame, x: str = "x", y: str = "y",
@@ -136,9 +159,7 @@ def box_contributions(points: DataFrame, cells: DataFrame, x: str, y: str, by: l
     crowded cell therefore costs one row for that cell, however many towers it
     holds.
     """
-    distinct_points = points.select(x, y).where(
-        F.col(x).isNotNull() & F.col(y).isNotNull()).distinct()
-    boxes = point_boxes(distinct_points, x, y, half).withColumn("inside", _cell_inside_box())
+    boxes = point_boxes(_distinct_points(points, x, y), x, y, half).withColumn("inside", _cell_inside_box())
     per_cell = cells.groupBy("radio", "cx", "cy", *by).agg(
         F.sum("n").alias("n"), F.sum("total").alias("total"))
     whole = (
@@ -160,7 +181,8 @@ def box_sums(points: DataFrame, towers: DataFrame, x: str = "x", y: str = "y",
     Only combinations with at least one tower appear.
     """
     by = by or []
-    pairs = box_contributions(points, tower_cells(towers, by), x, y, by, half)
+    boxes = point_boxes(_distinct_points(points, x, y), x, y, half)
+    pairs = box_contributions(points, tower_cells(towers, by, touched_cells(boxes)), x, y, by, half)
     return pairs.groupBy(x, y, "radio", *by).agg(
         F.sum("n").alias("n"), F.sum("total").alias("total"))
 

@@ -57,3 +57,14 @@ def test_reasons_of_hand_made_paths(spark):
     assert len(got) == len(PATHS)
     for i, (path, reason, lon, lat) in enumerate(PATHS):
         assert got[i] == (reason, lon, lat), path
+
+
+def test_hours_are_utc_whatever_the_session_zone(spark, sf001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = sorted(tuple(r) for r in jobs.lookup_volume_by_hour(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    utc = sorted(tuple(r) for r in jobs.lookup_volume_by_hour(spark, sf001).collect())
+    assert shifted == utc
