@@ -10,16 +10,19 @@ range condition as a nested-loop join, so the join runs on a grid instead:
   runs on the candidate pairs.
 
 A tower sits in exactly one cell, so each pair is found once and nothing needs
-deduplicating.  Three measures keep crowded places cheap:
+deduplicating.  Crowded places are kept cheap by aggregating instead of
+comparing tower by tower wherever the geometry allows:
 
 * towers are collapsed per exact (radio, lon, lat) with their count and range
   total, so exact copies (possibly a large share of an export) become one row
-  before the shuffle;
-* repeated points are looked up once;
-* a cell lying wholly inside a box contributes its per-cell totals instead of
-  its towers, so a point inside a crowded city cell never compares that
-  cell's towers one by one; only cells cut by the box edge are joined tower by
-  tower.
+  before the shuffle; repeated points are looked up once;
+* a cell lying wholly inside a box contributes its per-cell totals;
+* a dense cell (more than ``DENSE_CELL_POSITIONS`` tower positions) cut by a
+  box edge is divided into a 64 x 64 fine grid with two-dimensional prefix
+  sums: the fine cells wholly inside the box cost at most four lookups, and
+  only the one or two fine strips that the box edges pass through are
+  compared tower by tower;
+* only sparse cells cut by a box edge are joined tower by tower in full.
 
 The point side is small next to the towers and is normally broadcast (Spark
 checks its size at planning and again, with adaptive execution, at run time);
@@ -29,24 +32,31 @@ shuffle join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellgauge.functions.coverage import box_edge
 from cellgauge.functions.towers import is_finite, is_served
 from cellgauge.schema import BOX_HALF_WIDTH, SERVED_RADIOS
 
-# Side of a grid cell, in degrees; equal to the box half-width so that a box
-# covers at most three cells along each axis.
-CELL_DEGREES = 1
+# Grid cells are one degree square, the box half-width, so that a box covers
+# at most three cells along each axis.
+
+# Fine cells per grid cell along each axis.  A power of two, so the fine index
+# of a coordinate (floor(lon * FINE) - FINE * floor(lon)) is computed exactly.
+FINE = 64
+
+# Cells with more tower positions than this use the fine grid where a box cuts
+# them; sparser cells are compared tower by tower.
+DENSE_CELL_POSITIONS = 20_000
 
 # Most distinct touched cells for which towers are first narrowed to those
 # cells with a broadcast semi-join (16 bytes a cell, so at most a few MB).
 MAX_NARROWING_CELLS = 200_000
 
-
-def _cell(col: str) -> F.Column:
-    return F.floor(F.col(col) / F.lit(float(CELL_DEGREES)))
+# Towers farther than this from the origin, in degrees, lie beyond every box
+# around a decimal(9,6) point (which reaches at most 1,001 degrees).
+REACH_LIMIT = 10_000.0
 
 
 def _distinct_points(points: DataFrame, x: str, y: str) -> DataFrame:
@@ -67,8 +77,8 @@ def point_boxes(points: DataFrame, x: str = "x", y: str = "y",
         .withColumn("lat_max", box_edge(y, half))
     )
     return (
-        boxed.withColumn("cx", F.explode(F.sequence(_cell("lon_min"), _cell("lon_max"))))
-        .withColumn("cy", F.explode(F.sequence(_cell("lat_min"), _cell("lat_max"))))
+        boxed.withColumn("cx", F.explode(F.sequence(F.floor("lon_min"), F.floor("lon_max"))))
+        .withColumn("cy", F.explode(F.sequence(F.floor("lat_min"), F.floor("lat_max"))))
     )
 
 
@@ -76,20 +86,27 @@ def tower_cells(towers: DataFrame, by: list[str] | None = None,
                 touched: DataFrame | None = None) -> DataFrame:
     """Served towers with finite coordinates, collapsed per exact position.
 
-    Output: radio, lon, lat, the ``by`` columns, n (rows at that position),
-    total (their range sum), cx, cy.  Infinite or NaN coordinates can never
-    fall in a finite box.  With ``touched`` (distinct cx, cy), towers outside
-    those cells are dropped before the collapse.
+    Output: radio, lon, lat, cx, cy, the ``by`` columns, n (rows at that
+    position), total (their range sum), and fi, fj (fine indices within the
+    cell).  Infinite or NaN coordinates never fall in a finite box.  With
+    ``touched`` (distinct cx, cy), towers outside those cells are dropped
+    before the collapse.
     """
     served = (
-        towers.where(is_served() & is_finite("lon") & is_finite("lat"))
-        .withColumn("cx", _cell("lon"))
-        .withColumn("cy", _cell("lat"))
+        towers.where(is_served() & is_finite("lon") & is_finite("lat")
+                     & (F.abs("lon") <= F.lit(REACH_LIMIT)) & (F.abs("lat") <= F.lit(REACH_LIMIT)))
+        .withColumn("cx", F.floor("lon"))
+        .withColumn("cy", F.floor("lat"))
     )
     if touched is not None:
         served = served.join(F.broadcast(touched), ["cx", "cy"], "left_semi")
-    return served.groupBy("radio", "lon", "lat", "cx", "cy", *(by or [])).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("range").alias("total"))
+    fine = F.lit(float(FINE))
+    return (
+        served.groupBy("radio", "lon", "lat", "cx", "cy", *(by or []))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("range").alias("total"))
+        .withColumn("fi", (F.floor(F.col("lon") * fine) - F.col("cx") * FINE).cast("int"))
+        .withColumn("fj", (F.floor(F.col("lat") * fine) - F.col("cy") * FINE).cast("int"))
+    )
 
 
 def touched_cells(boxes: DataFrame) -> DataFrame | None:
@@ -109,6 +126,15 @@ def _in_box() -> F.Column:
     )
 
 
+def _cell_inside_box() -> F.Column:
+    """True when the whole cell [cx, cx+1) x [cy, cy+1) lies inside the box."""
+    cx, cy = F.col("cx").cast("double"), F.col("cy").cast("double")
+    return (
+        (F.col("lon_min") <= cx) & (cx + F.lit(1.0) <= F.col("lon_max"))
+        & (F.col("lat_min") <= cy) & (cy + F.lit(1.0) <= F.col("lat_max"))
+    )
+
+
 def box_totals(points: DataFrame, towers: DataFrame, x: str = "x", y: str = "y",
                half: int = BOX_HALF_WIDTH) -> DataFrame:
     """Per distinct point, the tower count and range total of each served radio.
@@ -139,38 +165,133 @@ def box_totals_from_cells(points: DataFrame, cells: DataFrame, x: str = "x", y:
     return pairs.groupBy(x, y).agg(*aggs)
 
 
-def _cell_inside_box() -> F.Column:
-    """True when the whole cell [cx, cx+1) x [cy, cy+1) lies inside the box."""
-    size = F.lit(float(CELL_DEGREES))
-    cx, cy = F.col("cx") * size, F.col("cy") * size
-    return (
-        (F.col("lon_min") <= cx) & (cx + size <= F.col("lon_max"))
-        & (F.col("lat_min") <= cy) & (cy + size <= F.col("lat_max"))
+def _fine_ranges() -> list[F.Column]:
+    """For a box row and a cell: the fine cells wholly inside the box
+    ([ia, ib] x [ja, jb], possibly empty) and those it touches at all
+    ([i_lo, i_hi] x [j_lo, j_hi]).  Exact: coordinates are scaled by a
+    power of two."""
+    fine = F.lit(float(FINE))
+    bx, by_ = F.col("cx") * FINE, F.col("cy") * FINE
+    x0, x1 = F.col("lon_min") * fine, F.col("lon_max") * fine
+    y0, y1 = F.col("lat_min") * fine, F.col("lat_max") * fine
+    top = F.lit(FINE - 1)
+    zero = F.lit(0)
+    return [
+        F.greatest(zero, F.ceil(x0) - bx).cast("int").alias("ia"),
+        F.least(top, F.floor(x1) - bx - 1).cast("int").alias("ib"),
+        F.greatest(zero, F.ceil(y0) - by_).cast("int").alias("ja"),
+        F.least(top, F.floor(y1) - by_ - 1).cast("int").alias("jb"),
+        F.greatest(zero, F.floor(x0) - bx).cast("int").alias("i_lo"),
+        F.least(top, F.floor(x1) - bx).cast("int").alias("i_hi"),
+        F.greatest(zero, F.floor(y0) - by_).cast("int").alias("j_lo"),
+        F.least(top, F.floor(y1) - by_).cast("int").alias("j_hi"),
+    ]
+
+
+def _prefix_sums(cells: DataFrame, dense: DataFrame, by: list[str]) -> DataFrame:
+    """Two-dimensional prefix sums of n and total over the fine grid of each
+    dense cell: one row per (radio, cx, cy, by, fi, fj), 64 x 64 per cell.
+
+    Each running sum is a window over one row or one column of a cell's fine
+    grid, so no window partition exceeds 64 rows.
+    """
+    keys = ["radio", "cx", "cy", *by]
+    fine = (
+        cells.join(dense, ["cx", "cy"], "left_semi")
+        .groupBy(*keys, "fi", "fj").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    )
+    grid = (
+        fine.select(*keys).distinct()
+        .withColumn("fi", F.explode(F.sequence(F.lit(0), F.lit(FINE - 1))))
+        .withColumn("fj", F.explode(F.sequence(F.lit(0), F.lit(FINE - 1))))
+    )
+    # Null-safe equality: an extra key such as the export date is NULL for
+    # snapshot rows.
+    g, f = grid.alias("g"), fine.alias("f")
+    match = [F.col(f"g.{k}").eqNullSafe(F.col(f"f.{k}")) for k in [*keys, "fi", "fj"]]
+    full = g.join(f, match, "left").select(
+        *[F.col(f"g.{k}") for k in [*keys, "fi", "fj"]],
+        F.coalesce(F.col("f.n"), F.lit(0)).alias("n"), F.coalesce(F.col("f.total"), F.lit(0)).alias("total"))
+    along_i = Window.partitionBy(*keys, "fj").orderBy("fi").rowsBetween(Window.unboundedPreceding, 0)
+    along_j = Window.partitionBy(*keys, "fi").orderBy("fj").rowsBetween(Window.unboundedPreceding, 0)
+    rows = full.withColumn("rn", F.sum("n").over(along_i)).withColumn("rt", F.sum("total").over(along_i))
+    return rows.select(*keys, "fi", "fj", F.sum("rn").over(along_j).alias("n"),
+                       F.sum("rt").over(along_j).alias("total"))
+
+
+def _dense_contributions(boxes: DataFrame, cells: DataFrame, dense: DataFrame,
+                         x: str, y: str, by: list[str]) -> DataFrame:
+    """Contributions of dense cells cut by a box edge: prefix-sum lookups for
+    the fine cells wholly inside, exact tests for the edge strips."""
+    ranged = boxes.select(x, y, "cx", "cy", "lon_min", "lon_max", "lat_min", "lat_max", *_fine_ranges())
+    out = [x, y, "radio", *by, "n", "total"]
+
+    corners = F.filter(
+        F.array(
+            F.struct(F.col("ib").alias("i"), F.col("jb").alias("j"), F.lit(1).alias("sign")),
+            F.struct((F.col("ia") - 1).alias("i"), F.col("jb").alias("j"), F.lit(-1).alias("sign")),
+            F.struct(F.col("ib").alias("i"), (F.col("ja") - 1).alias("j"), F.lit(-1).alias("sign")),
+            F.struct((F.col("ia") - 1).alias("i"), (F.col("ja") - 1).alias("j"), F.lit(1).alias("sign")),
+        ),
+        lambda c: (c["i"] >= 0) & (c["j"] >= 0),
+    )
+    lookups = (
+        ranged.where((F.col("ia") <= F.col("ib")) & (F.col("ja") <= F.col("jb")))
+        .select(x, y, "cx", "cy", F.explode(corners).alias("c"))
+        .select(x, y, "cx", "cy", F.col("c.i").alias("fi"), F.col("c.j").alias("fj"),
+                F.col("c.sign").alias("sign"))
     )
+    prefix = _prefix_sums(cells, dense, by)
+    inner = (
+        lookups.join(prefix, ["cx", "cy", "fi", "fj"])
+        .select(x, y, "radio", *by, (F.col("n") * F.col("sign")).alias("n"),
+                (F.col("total") * F.col("sign")).alias("total"))
+    )
+
+    def edge_values(lo: str, hi: str, a: str, b: str) -> F.Column:
+        ends = F.array_distinct(F.array(F.col(lo), F.col(hi)))
+        return F.filter(ends, lambda v: (v < F.col(a)) | (v > F.col(b)))
+
+    dense_towers = cells.join(dense, ["cx", "cy"], "left_semi")
+    across = (
+        ranged.withColumn("fi", F.explode(edge_values("i_lo", "i_hi", "ia", "ib")))
+        .join(dense_towers, ["cx", "cy", "fi"]).where(_in_box()).select(*out)
+    )
+    along = (
+        ranged.withColumn("fj", F.explode(edge_values("j_lo", "j_hi", "ja", "jb")))
+        .join(dense_towers, ["cx", "cy", "fj"])
+        .where(_in_box() & F.col("fi").between(F.col("ia"), F.col("ib")))
+        .select(*out)
+    )
+    return inner.unionByName(across).unionByName(along)
 
 
 def box_contributions(points: DataFrame, cells: DataFrame, x: str, y: str, by: list[str],
-                      half: int = BOX_HALF_WIDTH) -> DataFrame:
-    """Per distinct point, partial (radio, ``by``, n, total) contributions.
-
-    A cell lying wholly inside a point's box contributes its per-cell totals,
-    so its towers are never compared one by one; only cells cut by the box
-    edge are joined tower by tower with the exact box test.  A point inside a
-    crowded cell therefore costs one row for that cell, however many towers it
-    holds.
+                      half: int = BOX_HALF_WIDTH, dense_positions: int | None = None) -> DataFrame:
+    """Per distinct point, partial (radio, ``by``, n, total) contributions
+    whose sums are the box totals.
+
+    Cells wholly inside a box contribute their per-cell totals; dense cells
+    cut by an edge use the fine grid; sparse cells cut by an edge are joined
+    tower by tower with the exact box test.
     """
+    limit = DENSE_CELL_POSITIONS if dense_positions is None else dense_positions
     boxes = point_boxes(_distinct_points(points, x, y), x, y, half).withColumn("inside", _cell_inside_box())
+    out = [x, y, "radio", *by, "n", "total"]
     per_cell = cells.groupBy("radio", "cx", "cy", *by).agg(
         F.sum("n").alias("n"), F.sum("total").alias("total"))
-    whole = (
-        boxes.where(F.col("inside")).join(per_cell, ["cx", "cy"])
-        .select(x, y, "radio", *by, "n", "total")
-    )
-    edge = (
-        boxes.where(~F.col("inside")).join(cells, ["cx", "cy"]).where(_in_box())
-        .select(x, y, "radio", *by, "n", "total")
+    whole = boxes.where(F.col("inside")).join(per_cell, ["cx", "cy"]).select(*out)
+
+    dense = (
+        cells.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("positions"))
+        .where(F.col("positions") > F.lit(limit)).select("cx", "cy")
     )
-    return whole.unionByName(edge)
+    cut = boxes.where(~F.col("inside"))
+    sparse_cut = cut.join(dense, ["cx", "cy"], "left_anti")
+    dense_cut = cut.join(dense, ["cx", "cy"], "left_semi")
+    edge = sparse_cut.join(cells, ["cx", "cy"]).where(_in_box()).select(*out)
+    fine = _dense_contributions(dense_cut, cells, dense, x, y, by)
+    return whole.unionByName(edge).unionByName(fine)
 
 
 def box_sums(points: DataFrame, towers: DataFrame, x: str = "x", y: str = "y",
@@ -183,8 +304,11 @@ def box_sums(points: DataFrame, towers: DataFrame, x: str = "x", y: str = "y",
     by = by or []
     boxes = point_boxes(_distinct_points(points, x, y), x, y, half)
     pairs = box_contributions(points, tower_cells(towers, by, touched_cells(boxes)), x, y, by, half)
-    return pairs.groupBy(x, y, "radio", *by).agg(
-        F.sum("n").alias("n"), F.sum("total").alias("total"))
+    return (
+        pairs.groupBy(x, y, "radio", *by)
+        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        .where(F.col("n") > 0)
+    )
 
 
 def box_pairs(points: DataFrame, towers: DataFrame, x: str = "x", y: str = "y",
@@ -200,8 +324,8 @@ def box_pairs(points: DataFrame, towers: DataFrame, x: str = "x", y: str = "y",
     cells = (
         towers.where(is_served() & is_finite("lon") & is_finite("lat"))
         .select("radio", "lat", "lon", "range")
-        .withColumn("cx", _cell("lon"))
-        .withColumn("cy", _cell("lat"))
+        .withColumn("cx", F.floor("lon"))
+        .withColumn("cy", F.floor("lat"))
     )
     return (
         boxes.join(cells, ["cx", "cy"])

@@ -1,0 +1,35 @@
+"""The fine-grid path for dense cells gives exactly the same answers.
+
+Every cell is treated as dense here, so each box edge runs through the
+prefix-sum lookups and edge strips; the results must still equal the SQL
+statements (which compare every tower with every box).
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from cellgauge.operators import spatial
+from cellgauge.plans import coverage, lookups, timeline
+from tests.oracle import assert_same_rows, duck
+
+CASES = [
+    ("coverage_means", coverage.coverage_means, coverage.COVERAGE_MEANS_SQL),
+    ("coverage_report", coverage.coverage_report, coverage.COVERAGE_REPORT_SQL),
+    ("coverage_history", timeline.coverage_history, timeline.COVERAGE_HISTORY_SQL),
+    ("coverage_grade_changes", timeline.coverage_grade_changes, timeline.COVERAGE_GRADE_CHANGES_SQL),
+    ("serve_lookup_requests", lookups.serve_lookup_requests, lookups.SERVE_LOOKUP_REQUESTS_SQL),
+    ("coverage_lookup_point", coverage.coverage_lookup_point, coverage.COVERAGE_LOOKUP_POINT_SQL),
+]
+
+
+@pytest.fixture()
+def every_cell_dense(monkeypatch):
+    monkeypatch.setattr(spatial, "DENSE_CELL_POSITIONS", 0)
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_fine_grid_matches_sql(spark, request, every_cell_dense, folder, name, job, sql):
+    tables_dir = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, tables_dir), duck(tables_dir), sql)
