@@ -82,16 +82,9 @@ def point_boxes(points: DataFrame, x: str = "x", y: str = "y",
     )
 
 
-def tower_cells(towers: DataFrame, by: list[str] | None = None,
-                touched: DataFrame | None = None) -> DataFrame:
-    """Served towers with finite coordinates, collapsed per exact position.
-
-    Output: radio, lon, lat, cx, cy, the ``by`` columns, n (rows at that
-    position), total (their range sum), and fi, fj (fine indices within the
-    cell).  Infinite or NaN coordinates never fall in a finite box.  With
-    ``touched`` (distinct cx, cy), towers outside those cells are dropped
-    before the collapse.
-    """
+def _served_rows(towers: DataFrame, touched: DataFrame | None) -> DataFrame:
+    """Served tower rows within reach, with their cell, optionally narrowed to
+    the touched cells by a broadcast semi-join."""
     served = (
         towers.where(is_served() & is_finite("lon") & is_finite("lat")
                      & (F.abs("lon") <= F.lit(REACH_LIMIT)) & (F.abs("lat") <= F.lit(REACH_LIMIT)))
@@ -100,6 +93,10 @@ def tower_cells(towers: DataFrame, by: list[str] | None = None,
     )
     if touched is not None:
         served = served.join(F.broadcast(touched), ["cx", "cy"], "left_semi")
+    return served
+
+
+def _collapse(served: DataFrame, by: list[str] | None) -> DataFrame:
     fine = F.lit(float(FINE))
     return (
         served.groupBy("radio", "lon", "lat", "cx", "cy", *(by or []))
@@ -109,6 +106,32 @@ def tower_cells(towers: DataFrame, by: list[str] | None = None,
     )
 
 
+def tower_cells(towers: DataFrame, by: list[str] | None = None,
+                touched: DataFrame | None = None) -> DataFrame:
+    """Served towers with finite coordinates, collapsed per exact position.
+
+    Output: radio, lon, lat, cx, cy, the ``by`` columns, n (rows at that
+    position), total (their range sum), and fi, fj (fine indices within the
+    cell).  Infinite or NaN coordinates never fall in a finite box.  With
+    ``touched`` (distinct cx, cy), towers outside those cells are dropped
+    before the collapse.
+    """
+    return _collapse(_served_rows(towers, touched), by)
+
+
+def any_dense_cell(rows: DataFrame, limit: int | None = None) -> bool:
+    """Whether some cell of ``rows`` (with cx, cy) may hold more than ``limit``
+    tower positions.
+
+    Rows are counted per cell with map-side partial aggregation, so only one
+    row per cell and task crosses the shuffle; positions never outnumber
+    rows, so a False answer is certain.
+    """
+    limit = DENSE_CELL_POSITIONS if limit is None else limit
+    return not rows.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("rows")).where(
+        F.col("rows") > F.lit(limit)).isEmpty()
+
+
 def touched_cells(boxes: DataFrame) -> DataFrame | None:
     """The distinct cells the boxes touch, when few enough to broadcast.
 
@@ -135,6 +158,30 @@ def _cell_inside_box() -> F.Column:
     )
 
 
+def prepared_boxes(points: DataFrame, x: str = "x", y: str = "y",
+                   half: int = BOX_HALF_WIDTH) -> DataFrame:
+    """The boxes of the distinct points, one row per touched cell, computed
+    once for the several branches that read them.
+
+    The rows are written to the session's checkpoint folder (a reliable
+    checkpoint that survives lost executors) when one is set; otherwise each
+    branch recomputes them.
+    """
+    boxes = point_boxes(_distinct_points(points, x, y), x, y, half)
+    if boxes.sparkSession.sparkContext.getCheckpointDir():
+        return boxes.checkpoint(eager=True)
+    return boxes
+
+
+def _wide_totals(pairs: DataFrame, x: str, y: str) -> DataFrame:
+    aggs = []
+    for radio in SERVED_RADIOS:
+        hit = F.col("radio") == F.lit(radio)
+        aggs.append(F.sum(F.when(hit, F.col("n")).otherwise(F.lit(0))).alias(f"n_{radio}"))
+        aggs.append(F.sum(F.when(hit, F.col("total")).otherwise(F.lit(0))).alias(f"total_{radio}"))
+    return pairs.groupBy(x, y).agg(*aggs)
+
+
 def box_totals(points: DataFrame, towers: DataFrame, x: str = "x", y: str = "y",
                half: int = BOX_HALF_WIDTH) -> DataFrame:
     """Per distinct point, the tower count and range total of each served radio.
@@ -144,8 +191,10 @@ def box_totals(points: DataFrame, towers: DataFrame, x: str = "x", y: str = "y",
     Output: x, y, then n_<RADIO> and total_<RADIO> for each served radio.
     Points whose box holds no served tower do not appear.
     """
-    boxes = point_boxes(_distinct_points(points, x, y), x, y, half)
-    return box_totals_from_cells(points, tower_cells(towers, None, touched_cells(boxes)), x, y, half)
+    boxes = prepared_boxes(points, x, y, half)
+    rows = _served_rows(towers, touched_cells(boxes))
+    fine = any_dense_cell(rows)
+    return _wide_totals(box_contributions(boxes, _collapse(rows, None), x, y, [], fine), x, y)
 
 
 def box_totals_from_cells(points: DataFrame, cells: DataFrame, x: str = "x", y: str = "y",
@@ -156,13 +205,9 @@ def box_totals_from_cells(points: DataFrame, cells: DataFrame, x: str = "x", y:
     by ``cx``; joining a few points against that table then reads only the
     longitude folders the points touch (dynamic partition pruning).
     """
-    pairs = box_contributions(points, cells, x, y, [], half)
-    aggs = []
-    for radio in SERVED_RADIOS:
-        hit = F.col("radio") == F.lit(radio)
-        aggs.append(F.sum(F.when(hit, F.col("n")).otherwise(F.lit(0))).alias(f"n_{radio}"))
-        aggs.append(F.sum(F.when(hit, F.col("total")).otherwise(F.lit(0))).alias(f"total_{radio}"))
-    return pairs.groupBy(x, y).agg(*aggs)
+    boxes = prepared_boxes(points, x, y, half)
+    fine = any_dense_cell(cells)
+    return _wide_totals(box_contributions(boxes, cells, x, y, [], fine), x, y)
 
 
 def _fine_ranges() -> list[F.Column]:
@@ -266,17 +311,18 @@ def _dense_contributions(boxes: DataFrame, cells: DataFrame, dense: DataFrame,
     return inner.unionByName(across).unionByName(along)
 
 
-def box_contributions(points: DataFrame, cells: DataFrame, x: str, y: str, by: list[str],
-                      half: int = BOX_HALF_WIDTH, dense_positions: int | None = None) -> DataFrame:
-    """Per distinct point, partial (radio, ``by``, n, total) contributions
-    whose sums are the box totals.
+def box_contributions(boxes: DataFrame, cells: DataFrame, x: str, y: str, by: list[str],
+                      use_fine_grid: bool = True, dense_positions: int | None = None) -> DataFrame:
+    """Per distinct point of ``boxes`` (from :func:`point_boxes`), partial
+    (radio, ``by``, n, total) contributions whose sums are the box totals.
 
     Cells wholly inside a box contribute their per-cell totals; dense cells
     cut by an edge use the fine grid; sparse cells cut by an edge are joined
-    tower by tower with the exact box test.
+    tower by tower with the exact box test.  ``use_fine_grid`` False leaves
+    the fine-grid branch out of the plan (when no cell can be dense).
     """
     limit = DENSE_CELL_POSITIONS if dense_positions is None else dense_positions
-    boxes = point_boxes(_distinct_points(points, x, y), x, y, half).withColumn("inside", _cell_inside_box())
+    boxes = boxes.withColumn("inside", _cell_inside_box())
     out = [x, y, "radio", *by, "n", "total"]
     per_cell = cells.groupBy("radio", "cx", "cy", *by).agg(
         F.sum("n").alias("n"), F.sum("total").alias("total"))
@@ -287,6 +333,9 @@ def box_contributions(points: DataFrame, cells: DataFrame, x: str, y: str, by: l
         .where(F.col("positions") > F.lit(limit)).select("cx", "cy")
     )
     cut = boxes.where(~F.col("inside"))
+    if not use_fine_grid:
+        edge = cut.join(cells, ["cx", "cy"]).where(_in_box()).select(*out)
+        return whole.unionByName(edge)
     sparse_cut = cut.join(dense, ["cx", "cy"], "left_anti")
     dense_cut = cut.join(dense, ["cx", "cy"], "left_semi")
     edge = sparse_cut.join(cells, ["cx", "cy"]).where(_in_box()).select(*out)
@@ -302,8 +351,9 @@ def box_sums(points: DataFrame, towers: DataFrame, x: str = "x", y: str = "y",
     Only combinations with at least one tower appear.
     """
     by = by or []
-    boxes = point_boxes(_distinct_points(points, x, y), x, y, half)
-    pairs = box_contributions(points, tower_cells(towers, by, touched_cells(boxes)), x, y, by, half)
+    boxes = prepared_boxes(points, x, y, half)
+    rows = _served_rows(towers, touched_cells(boxes))
+    pairs = box_contributions(boxes, _collapse(rows, by), x, y, by, any_dense_cell(rows))
     return (
         pairs.groupBy(x, y, "radio", *by)
         .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
