@@ -11,11 +11,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew
-# splitting, and no web UI.
+# splitting, and no web UI.  The smaller minimum partition size lets adaptive
+# execution keep several writers for a small load that fans out into many
+# (date, radio) folders; large shuffles are sized by the advisory size as usual.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
 }
