@@ -33,3 +33,39 @@ def every_cell_dense(monkeypatch):
 def test_fine_grid_matches_sql(spark, request, every_cell_dense, folder, name, job, sql):
     tables_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, tables_dir), duck(tables_dir), sql)
+
+
+def test_fine_grid_on_boundaries_matches_brute_force(spark, every_cell_dense):
+    from decimal import Decimal
+    from cellgauge.operators.coverage import coverage_means
+
+    # Made-up towers on fine-cell edges (multiples of 1/64), on box edges and
+    # in between, across four one-degree cells.
+    towers = []
+    k = 0
+    for cx in (8, 9):
+        for cy in (47, 48):
+            for step in range(0, 64, 3):
+                for sub in (0.0, 0.25, 0.5, 0.3):
+                    k += 1
+                    lon = cx + (step + sub) / 64
+                    lat = cy + ((step * 7 + k) % 64 + sub) / 64
+                    towers.append(("GSM" if k % 3 else "LTE", lat, lon, 500 + (k * 37) % 1500))
+    towers += [("UMTS", 48.25, 9.25, 1200), ("UMTS", 48.25, 9.25, 1300), ("CDMA", 47.0, 10.0, 900)]
+    offsets = ["9", "9.25", "9.5", "9.015625", "9.3", "8.984375", "9.75"]
+    probes = [(i * 10 + j, Decimal(x), Decimal(y)) for i, x in enumerate(offsets)
+              for j, y in enumerate(["48", "48.25", "47.99", "48.515625"])]
+    tdf = spark.createDataFrame(towers, "radio string, lat double, lon double, range int")
+    pdf = spark.createDataFrame(probes, "probe_id long, plon decimal(9,6), plat decimal(9,6)")
+    got = {(r.probe_id, r.radio): (r.n_towers, r.avg_range) for r in coverage_means(pdf, tdf).collect()}
+    for pid, x, y in probes:
+        for radio in ("GSM", "UMTS", "CDMA", "LTE"):
+            inside = [t[3] for t in towers if t[0] == radio
+                      and float(x - 1) <= t[2] <= float(x + 1) and float(y - 1) <= t[1] <= float(y + 1)]
+            n = len(inside)
+            if n:
+                q = (abs(sum(inside)) * 20000 + n) // (2 * n)
+                avg = (q if sum(inside) >= 0 else -q) / 10000
+            else:
+                avg = None
+            assert got[(pid, radio)] == (n, avg), (pid, radio)
