@@ -82,10 +82,3 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
         raw.select("export_date", drop_reason().alias("reason"), *RAW_COLUMNS)
         .where(F.col("reason").isNotNull())
     )
-
-
-def with_export_date(raw: DataFrame, export_date=None) -> DataFrame:
-    """Attach an export_date column (NULL for a snapshot) when it is missing."""
-    if "export_date" in raw.columns:
-        return raw
-    return raw.withColumn("export_date", F.lit(export_date).cast("date"))

@@ -7,6 +7,8 @@
 * :func:`backfill_daily_diffs` - every export date found, each replaced once.
 * :func:`load_raw_export_files` - full and diff exports together in one run.
 * :func:`rebuild_serving_tables` - serving tables recomputed from the store.
+* :func:`build_tower_state`, :func:`merge_diff_into_state` - the merged
+  one-row-per-tower state, built from the exports or advanced by one date.
 * :func:`land_raw_exports` - exports kept as text, partitioned by date.
 
 Every store write replaces whole partitions (a snapshot, a date, a radio
@@ -22,6 +24,7 @@ from pyspark.sql import types as T
 
 from cellgauge.functions.files import export_date, file_stem
 from cellgauge.operators.clean import clean_dated, clean_towers, rejected_rows
+from cellgauge.operators.state import merge_state, upsert_state
 from cellgauge.sources import exports, store
 from cellgauge.sources.serving import ServingTarget, publish
 from cellgauge.schema import RAW_COLUMNS, RAW_SCHEMA
@@ -126,6 +129,27 @@ def load_raw_export_files(spark: SparkSession, source_dir: str, root: str) -> No
     store.write_dated_towers(clean_dated(dated), store.diffs_path(root), replace_dates=True)
 
 
+def build_tower_state(spark: SparkSession, snapshot_source: str | list[str], diff_source: str,
+                      state_path: str) -> None:
+    """Write the merged tower state (one current row per tower, the latest
+    version winning) from the full export and every diff export, replacing
+    the table at ``state_path``.  Rebuilding from the same files gives the
+    same table."""
+    snap = exports.scan_snapshot_csv(spark, snapshot_source).withColumn("export_date", F.lit(None).cast("date"))
+    state = upsert_state(snap, exports.scan_all_diffs(spark, diff_source))
+    state.write.mode("overwrite").parquet(state_path)
+
+
+def merge_diff_into_state(spark: SparkSession, state_path: str, source_dir: str, day,
+                          out_path: str) -> None:
+    """Apply the diff export of ``day`` to the merged state at ``state_path``
+    and write the result to ``out_path`` (a new folder: a table is never
+    rewritten while it is being read).  Applying the same date again gives
+    the same rows."""
+    state = spark.read.parquet(state_path)
+    merge_state(state, exports.scan_daily_diff(spark, source_dir, day)).write.mode("overwrite").parquet(out_path)
+
+
 def rebuild_serving_tables(spark: SparkSession, root: str, serving: ServingTarget) -> None:
     """Replace the four serving tables with the stored snapshot plus every
     stored diff (appended), repairing any failed or repeated append."""

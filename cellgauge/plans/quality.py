@@ -135,11 +135,6 @@ def impute_missing_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predict_missing_range(exported, exported)
 
 
-def _kept_union(cols: str) -> str:
-    return (f"SELECT {cols} FROM tower_snapshot WHERE {Q.kept()} "
-            f"UNION ALL SELECT {cols} FROM tower_diffs WHERE {Q.kept()}")
-
-
 PROJECT_TOWERS_SQL = "SELECT radio, lat, lon, range FROM tower_snapshot"
 EXCLUDE_RADIO_SQL = "SELECT radio, lat, lon, range FROM tower_snapshot WHERE radio <> 'NR'"
 DROP_INCOMPLETE_SQL = ("SELECT radio, lat, lon, range FROM tower_snapshot WHERE radio IS NOT NULL "

@@ -1,13 +1,11 @@
-"""Spark session settings and shared working folders.
+"""Spark session settings.
 
-Jobs read their scratch location from the cluster's ``spark.checkpoint.dir``,
-which must name storage that every executor and the driver share.
+Jobs that cut lineage write to the cluster's ``spark.checkpoint.dir``, which
+must name storage that every executor and the Spark driver share.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew
@@ -33,22 +31,3 @@ def build_session(app_name: str = "cellgauge", master: str | None = None,
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    Raises when the cluster names none: a machine-local folder would not be
-    visible to every executor.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
-    return root.rstrip("/")
-
-
-def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one run."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

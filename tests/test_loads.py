@@ -189,3 +189,24 @@ def test_loads_quarantine_dropped_rows(spark, folder):
     assert sorted(r.area for r in snap if r.reason == "excluded_radio") == [2]
     day = [r for r in q if r.export_date is not None]
     assert sorted((r.area, r.reason) for r in day) == [(2, "excluded_radio"), (3, "missing_value")]
+
+
+def test_tower_state_build_and_repeatable_merge(spark, folder):
+    snap_lines = ["GSM,262,1,1,1,0,9.0,48.0,1000,5,1,1600000000,1600000100,0",
+                  "LTE,262,1,2,2,0,9.0,48.0,1200,5,1,1600000000,1600000100,0"]
+    day1 = ["GSM,262,1,1,1,0,9.1,48.1,1300,6,1,1600000000,1700000100,0",
+            "UMTS,262,1,3,3,0,9.2,48.2,900,6,1,1600000000,1700000100,0"]
+    day2 = ["GSM,262,1,1,1,0,9.3,48.3,1400,7,1,1600000000,1700000000,0"]
+    _write(os.path.join(folder, "full", "cell_towers.csv.gz"), snap_lines, True)
+    _diff(folder, "2026-10-01", day1)
+    _diff(folder, "2026-10-02", day2)
+    state = os.path.join(folder, "state")
+    loads.build_tower_state(spark, os.path.join(folder, "full"), os.path.join(folder, "diffs"), state)
+    rows = {r.cell: (r.range, str(r.source_date)) for r in spark.read.parquet(state).collect()}
+    assert rows == {1: (1300, "2026-10-01"), 2: (1200, "None"), 3: (900, "2026-10-01")}
+    once, twice = os.path.join(folder, "s1"), os.path.join(folder, "s2")
+    loads.merge_diff_into_state(spark, state, os.path.join(folder, "diffs"), "2026-10-02", once)
+    loads.merge_diff_into_state(spark, once, os.path.join(folder, "diffs"), "2026-10-02", twice)
+    a = sorted(tuple(r) for r in spark.read.parquet(once).collect())
+    b = sorted(tuple(r) for r in spark.read.parquet(twice).collect())
+    assert a == b and len(a) == 3
