@@ -120,13 +120,20 @@ def load_raw_export_files(spark: SparkSession, source_dir: str, root: str) -> No
     """Load every full and diff export under ``source_dir`` in one run.
 
     All full exports together form the snapshot; each date's diff files, from
-    any folder, form that date's replaceable folder.
+    any folder, form that date's replaceable folder; dropped rows go to the
+    quarantine beside the store.
     """
     rows = exports.scan_exports(spark, source_dir)
-    full = rows.where(F.col("export_date").isNull() & (F.col("file") == "cell_towers.csv"))
-    dated = rows.where(F.col("export_date").isNotNull())
-    store.write_towers(clean_towers(full), store.snapshot_path(root), mode="overwrite")
-    store.write_dated_towers(clean_dated(dated), store.diffs_path(root), replace_dates=True)
+    rows = rows.where(F.col("export_date").isNotNull() | (F.col("file") == "cell_towers.csv")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        full = rows.where(F.col("export_date").isNull())
+        dated = rows.where(F.col("export_date").isNotNull())
+        store.write_towers(clean_towers(full), store.snapshot_path(root), mode="overwrite")
+        store.write_dated_towers(clean_dated(dated), store.diffs_path(root), replace_dates=True)
+        _write_quarantine(rows.select("export_date", *RAW_COLUMNS), root)
+    finally:
+        rows.unpersist()
 
 
 def build_tower_state(spark: SparkSession, snapshot_source: str | list[str], diff_source: str,
