@@ -1,6 +1,7 @@
 """Run one named job and write its result as Parquet.
 
-    spark-submit --py-files cellgauge.zip -m cellgauge coverage_report /data/tables /data/out/report
+    python -m cellgauge coverage_report /data/tables /data/out/report
+    spark-submit --py-files cellgauge.zip cellgauge/__main__.py coverage_report /data/tables /data/out/report
 
 Load jobs (full, daily, backfill) are called from Python; see README.
 """
