@@ -12,7 +12,10 @@ from pyspark.sql import SparkSession
 # splitting, and no web UI.  The smaller minimum partition size lets adaptive
 # execution keep several writers for a small load that fans out into many
 # (date, radio) folders; large shuffles are sized by the advisory size as usual.
+# Checkpoint files of data no longer referenced are removed by Spark, so
+# long-running streams that checkpoint per micro-batch do not pile them up.
 DEFAULT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
