@@ -21,7 +21,9 @@ comparing tower by tower wherever the geometry allows:
   box edge is divided into a 64 x 64 fine grid with two-dimensional prefix
   sums: the fine cells wholly inside the box cost at most four lookups, and
   only the one or two fine strips that the box edges pass through are
-  compared tower by tower;
+  compared tower by tower.  The fine grid has a fixed cost, so it is used
+  only when the tower-by-tower work it replaces is large
+  (``FINE_GRID_MIN_WORK``);
 * only sparse cells cut by a box edge are joined tower by tower in full.
 
 The point side is small next to the towers and is normally broadcast (Spark
@@ -50,6 +52,12 @@ FINE = 64
 # them; sparser cells are compared tower by tower.
 DENSE_CELL_POSITIONS = 20_000
 
+# Tower-by-tower comparisons (largest touched cell x distinct points) below
+# which the fine grid is not worth its fixed cost: measured on local[8], one
+# crowded cell of 1.2 million positions took 22 s tower by tower and 12 s on
+# the fine grid with 3,000 points, but 7 s against 12 s with 300 points.
+FINE_GRID_MIN_WORK = 1_000_000_000
+
 # Most distinct touched cells for which towers are first narrowed to those
 # cells with a broadcast semi-join (16 bytes a cell, so at most a few MB).
 MAX_NARROWING_CELLS = 200_000
@@ -119,17 +127,23 @@ def tower_cells(towers: DataFrame, by: list[str] | None = None,
     return _collapse(_served_rows(towers, touched), by)
 
 
-def any_dense_cell(rows: DataFrame, limit: int | None = None) -> bool:
-    """Whether some cell of ``rows`` (with cx, cy) may hold more than ``limit``
-    tower positions.
+def fine_grid_pays(rows: DataFrame, boxes: DataFrame, x: str, y: str) -> bool:
+    """Whether the fine-grid branch is worth including for these towers and
+    boxes: some touched cell may hold more than ``DENSE_CELL_POSITIONS``
+    positions, and comparing its towers with every point one by one would
+    exceed ``FINE_GRID_MIN_WORK`` comparisons.
 
-    Rows are counted per cell with map-side partial aggregation, so only one
-    row per cell and task crosses the shuffle; positions never outnumber
-    rows, so a False answer is certain.
+    ``rows`` (towers or collapsed cells, with cx, cy) are counted per cell
+    with map-side partial aggregation, so only one row per cell and task
+    crosses the shuffle; positions never outnumber rows, so a False answer
+    never misses a dense cell that matters.  The answer only chooses a plan:
+    both branches give the same rows.
     """
-    limit = DENSE_CELL_POSITIONS if limit is None else limit
-    return not rows.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("rows")).where(
-        F.col("rows") > F.lit(limit)).isEmpty()
+    largest = rows.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("rows")).agg(F.max("rows")).first()[0]
+    if not largest or largest <= DENSE_CELL_POSITIONS:
+        return False
+    points = boxes.select(x, y).distinct().count()
+    return largest * points >= FINE_GRID_MIN_WORK
 
 
 def touched_cells(boxes: DataFrame) -> DataFrame | None:
@@ -193,7 +207,7 @@ def box_totals(points: DataFrame, towers: DataFrame, x: str = "x", y: str = "y",
     """
     boxes = prepared_boxes(points, x, y, half)
     rows = _served_rows(towers, touched_cells(boxes))
-    fine = any_dense_cell(rows)
+    fine = fine_grid_pays(rows, boxes, x, y)
     return _wide_totals(box_contributions(boxes, _collapse(rows, None), x, y, [], fine), x, y)
 
 
@@ -206,7 +220,7 @@ def box_totals_from_cells(points: DataFrame, cells: DataFrame, x: str = "x", y:
     longitude folders the points touch (dynamic partition pruning).
     """
     boxes = prepared_boxes(points, x, y, half)
-    fine = any_dense_cell(cells)
+    fine = fine_grid_pays(cells, boxes, x, y)
     return _wide_totals(box_contributions(boxes, cells, x, y, [], fine), x, y)
 
 
@@ -353,7 +367,7 @@ def box_sums(points: DataFrame, towers: DataFrame, x: str = "x", y: str = "y",
     by = by or []
     boxes = prepared_boxes(points, x, y, half)
     rows = _served_rows(towers, touched_cells(boxes))
-    pairs = box_contributions(boxes, _collapse(rows, by), x, y, by, any_dense_cell(rows))
+    pairs = box_contributions(boxes, _collapse(rows, by), x, y, by, fine_grid_pays(rows, boxes, x, y))
     return (
         pairs.groupBy(x, y, "radio", *by)
         .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))

@@ -26,6 +26,7 @@ CASES = [
 @pytest.fixture()
 def every_cell_dense(monkeypatch):
     monkeypatch.setattr(spatial, "DENSE_CELL_POSITIONS", 0)
+    monkeypatch.setattr(spatial, "FINE_GRID_MIN_WORK", 0)
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
