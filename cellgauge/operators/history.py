@@ -1,10 +1,11 @@
 """Coverage over time: as of a date, the change one date brings, and the
 history after every export date.
 
-All three run a single box join whose tower side carries the export date
-(NULL for the snapshot), so the per-date contributions are summed once and the
-states after each date are running sums over a bounded number of dates per
-probe and radio.
+The state as of a date is the coverage report over the snapshot and the diffs
+up to that date.  Grade changes and the history run a single box join whose
+tower side carries the export date (NULL for the snapshot), so the per-date
+contributions are summed once; the states after each date are running sums
+over a bounded number of dates per probe and radio.
 """
 
 from __future__ import annotations
