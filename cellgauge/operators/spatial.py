@@ -91,10 +91,14 @@ def point_boxes(points: DataFrame, x: str = "x", y: str = "y",
 
 
 def _served_rows(towers: DataFrame, touched: DataFrame | None) -> DataFrame:
-    """Served tower rows within reach, with their cell, optionally narrowed to
-    the touched cells by a broadcast semi-join."""
+    """Served tower rows within reach and with a range, with their cell,
+    optionally narrowed to the touched cells by a broadcast semi-join.
+
+    A row without a range could neither be counted nor averaged consistently;
+    cleaning drops such rows anyway.
+    """
     served = (
-        towers.where(is_served() & is_finite("lon") & is_finite("lat")
+        towers.where(is_served() & is_finite("lon") & is_finite("lat") & F.col("range").isNotNull()
                      & (F.abs("lon") <= F.lit(REACH_LIMIT)) & (F.abs("lat") <= F.lit(REACH_LIMIT)))
         .withColumn("cx", F.floor("lon"))
         .withColumn("cy", F.floor("lat"))
