@@ -53,9 +53,13 @@ def text_slices(batch: pa.RecordBatch, column: str = "text",
         first = last
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the index of each text's first word (and the end)."""
-    space = _IS_SPACE[data]
+def hash_words(data: np.ndarray, offsets: np.ndarray,
+               separators: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the index of each text's first word (and the end).
+
+    ``separators`` tells for each of the 256 byte values whether it parts words.
+    """
+    space = separators[data]
     opens = ~space
     opens[1:] &= space[:-1]
     inner = offsets[:-1][offsets[:-1] < len(data)]
