@@ -20,6 +20,9 @@ PIECE_BYTES = 1 << 20
 _random = np.random.default_rng(20)
 _BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64)
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
+# A-Z in lower case, all other bytes as they are.
+LOWER_BYTES = np.arange(256, dtype=np.uint8)
+LOWER_BYTES[65:91] += 32
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BASE = 0x9E3779B97F4A7C15
 _POSITIONS = _random.integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
@@ -53,12 +56,9 @@ def text_slices(batch: pa.RecordBatch, column: str = "text",
         first = last
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray,
-               separators: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the index of each text's first word (and the end).
-
-    ``separators`` tells for each of the 256 byte values whether it parts words.
-    """
+def word_bounds(data: np.ndarray, offsets: np.ndarray,
+                separators: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of all texts starts and ends (exclusive); a text's end also ends a word."""
     space = separators[data]
     opens = ~space
     opens[1:] &= space[:-1]
@@ -68,16 +68,25 @@ def hash_words(data: np.ndarray, offsets: np.ndarray,
     closes[:-1] &= space[1:]
     inner = offsets[1:][offsets[1:] > 0] - 1
     closes[inner] = ~space[inner]
-    starts, ends = np.flatnonzero(opens), np.flatnonzero(closes)
+    return np.flatnonzero(opens), np.flatnonzero(closes) + 1
+
+
+def hash_words(data: np.ndarray, offsets: np.ndarray,
+               separators: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the index of each text's first word (and the end).
+
+    ``separators`` tells for each of the 256 byte values whether it parts words.
+    """
+    starts, ends = word_bounds(data, offsets, separators)
     hashes = np.empty(len(starts), dtype=np.uint64)
     done = 0
     while done < len(starts):  # pieces of whole words keep the tables of powers small
         upto = max(int(np.searchsorted(ends, starts[done] + PIECE_BYTES)), done + 1)
-        begin, end = starts[done], ends[upto - 1] + 1
+        begin, end = starts[done], ends[upto - 1]
         powers = _powers(end - begin)
         sums = np.zeros(end - begin + 1, dtype=np.uint64)
         np.cumsum(_BYTE_VALUES[data[begin:end]] * powers[0][:end - begin], out=sums[1:])
-        at, to = starts[done:upto] - begin, ends[done:upto] + 1 - begin
+        at, to = starts[done:upto] - begin, ends[done:upto] - begin
         hashes[done:upto] = mix((sums[to] - sums[at]) * powers[1][at])
         done = upto
     return hashes, np.searchsorted(starts, offsets)
