@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def cut(data: DataFrame) -> DataFrame:
-    """Compute ``data`` once and keep it in the cluster's shared checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results that the executors and the Spark driver share.
 
-    The folder is ``spark.checkpoint.dir``.  Only a session that names none, such as one on a
-    single machine, gets a new temporary folder.
+    It is ``spark.checkpoint.dir``.  Only a session that names none, such as one on a single machine,
+    gets a new temporary folder.
     """
-    context = data.sparkSession.sparkContext
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        folder = data.sparkSession.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def cut(data: DataFrame) -> DataFrame:
+    """Compute ``data`` once and keep it in the shared folder."""
+    shared_folder(data.sparkSession)
     return data.checkpoint()
