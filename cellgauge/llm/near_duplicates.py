@@ -18,18 +18,19 @@ from cellgauge.sources.tables import read_table
 # Links need 100 * shared shingles >= SIMILARITY * all shingles of the two documents.
 SIMILARITY = 75
 # The first 64 minimum hashes keep 15 bits each, packed by fours into chunks; they form the
-# index.  Another 64 keep 7 bits each and only help to tell candidates apart.
+# index.  Another 300 keep 4 bits each and only help to tell candidates apart.
 CHUNKS, CHUNK_LANES, LANE_BITS = 16, 4, 15
-EXTRA_WORDS, EXTRA_LANES, EXTRA_BITS = 8, 8, 7
+EXTRA_WORDS, EXTRA_LANES, EXTRA_BITS = 20, 15, 4
 # Of two documents with similarity 0.75, a minimum hash differs with probability 0.25.  The index
 # finds every pair of signatures with up to 31 of 64 lanes different, since one of 16 chunks then
-# has one error at most; more differ with a probability of about 1 in 100,000.  Up to 52 of all 128
-# may differ, which less than 1 in 10,000 such pairs exceed.
-INDEX_RADIUS, RADIUS = 31, 52
+# has one error at most; more differ with a probability of about 1 in 100,000.  Of all 364 lanes,
+# about 86 differ, give or take 8; up to RADIUS may, which less than 1 in 10,000 such pairs exceed.
+INDEX_RADIUS, RADIUS = 31, 118
 # A list of up to so many document ids is broadcast to the scan of the texts; a longer one is joined.
 BROADCAST_IDS = 500_000
 
-_hash_factors = np.random.default_rng(7).integers(1, 2**63, 128, dtype=np.uint64) | np.uint64(1)
+_hash_factors = np.random.default_rng(7).integers(
+    1, 2**63, CHUNKS * CHUNK_LANES + EXTRA_WORDS * EXTRA_LANES, dtype=np.uint64) | np.uint64(1)
 _CHUNK_NAMES = [f"chunk{i}" for i in range(CHUNKS)]
 _EXTRA_NAMES = [f"extra{i}" for i in range(EXTRA_WORDS)]
 _SIGNATURE = ", ".join(f"{name} long" for name in _CHUNK_NAMES + _EXTRA_NAMES)
@@ -52,7 +53,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     if i < CHUNKS * CHUNK_LANES:
                         at, bits, lane = 2 + i // CHUNK_LANES, LANE_BITS, i % CHUNK_LANES
                     else:
-                        at, bits, lane = 2 + CHUNKS + (i - 64) // EXTRA_LANES, EXTRA_BITS, i % EXTRA_LANES
+                        at, lane = divmod(i - CHUNKS * CHUNK_LANES, EXTRA_LANES)
+                        at, bits = at + 2 + CHUNKS, EXTRA_BITS
                     kept = mix(least) >> np.uint64(64 - bits)
                     columns[at, filled] |= kept << np.uint64(bits * lane)
             yield pa.RecordBatch.from_arrays(
@@ -78,17 +80,35 @@ def _lanes_that_differ(left: Column, right: Column, bits: int, lanes: int) -> Co
     return F.bit_count((differ.bitwiseAND(F.lit(rest)) + F.lit(rest)).bitwiseOR(differ).bitwiseAND(F.lit(top)))
 
 
+def _differences(a: str, b: str) -> list[Column]:
+    """In how many lanes each chunk of two signatures differs."""
+    return [_lanes_that_differ(F.col(f"{a}.{name}"), F.col(f"{b}.{name}"), LANE_BITS, CHUNK_LANES)
+            for name in _CHUNK_NAMES]
+
+
 def _within_radius(a: str, b: str) -> Column:
     """Whether two signatures are near enough, and the set sizes allow the similarity."""
-    index = reduce(Column.__add__, [_lanes_that_differ(F.col(f"{a}.{c}"), F.col(f"{b}.{c}"), LANE_BITS, CHUNK_LANES)
-                                    for c in _CHUNK_NAMES])
-    extra = reduce(Column.__add__, [_lanes_that_differ(F.col(f"{a}.{c}"), F.col(f"{b}.{c}"), EXTRA_BITS, EXTRA_LANES)
-                                    for c in _EXTRA_NAMES])
+    index = reduce(Column.__add__, _differences(a, b))
+    extra = reduce(Column.__add__, [
+        _lanes_that_differ(F.col(f"{a}.{name}"), F.col(f"{b}.{name}"), EXTRA_BITS, EXTRA_LANES)
+        for name in _EXTRA_NAMES])
     n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     return ((100 * F.least(n, m) >= SIMILARITY * F.greatest(n, m))
             & (index <= INDEX_RADIUS) & (index + extra <= RADIUS))
 
 
+def _first_shared_slot(a: str, b: str) -> Column:
+    """The first index slot that two signatures share, so that each pair is met once."""
+    differences = _differences(a, b)
+    slot = F.lit(None).cast("int")
+    for chunk in reversed(range(CHUNKS)):
+        one, other = F.col(f"{a}.{_CHUNK_NAMES[chunk]}"), F.col(f"{b}.{_CHUNK_NAMES[chunk]}")
+        # The lane that differs is the one to leave out; equal chunks meet in the first slot already.
+        lane = sum((((one.bitwiseXOR(other)) >= (1 << LANE_BITS * k)).cast("int") for k in range(1, CHUNK_LANES)), F.lit(0))
+        slot = F.when(differences[chunk] <= 1, CHUNK_LANES * chunk + lane).otherwise(slot)
+    return slot
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those pairs (one, other) whose full shingle sets are similar enough."""
     pairs = cut(pairs)
@@ -148,8 +168,9 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id",
     apart = cut(grouped.join(mixed, ["slot", "value"]).join(sets, "id"))
     near = (apart.alias("a").join(apart.alias("b"), (F.col("a.slot") == F.col("b.slot"))
                                   & (F.col("a.value") == F.col("b.value"))
-                                  & (F.col("a.component") < F.col("b.component")) & _within_radius("a", "b"))
-            .select(F.col("a.id").alias("one"), F.col("b.id").alias("other")).distinct())
+                                  & (F.col("a.component") < F.col("b.component")) & _within_radius("a", "b")
+                                  & (F.col("a.slot") == _first_shared_slot("a", "b")))
+            .select(F.col("a.id").alias("one"), F.col("b.id").alias("other")))
     links = _confirmed(near, texts).union(groups.select("id", "component"))
     groups = connected_components(links).withColumnRenamed("node", "id")
 
