@@ -14,7 +14,7 @@ from cellgauge.llm.labelled import held_out, training_sample
 from cellgauge.llm.words import hash_words, text_slices
 from cellgauge.sources.tables import read_table
 
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 THRESHOLD = 0.3
 BINS, DEPTH = 64, 4
 

@@ -14,7 +14,7 @@ from cellgauge.llm.labelled import held_out, training_sample
 from cellgauge.llm.words import hash_words, text_slices
 from cellgauge.sources.tables import read_table
 
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 MAX_TERMS = 512
 THRESHOLD = 0.3
 
@@ -95,25 +95,25 @@ def fit_toxicity(sample: DataFrame, identity_terms: tuple[tuple[str, ...], ...]
     that sample texts put on a group moves to the words that are toxic about any group.  A sample
     without texts of both labels gives a model that scores all texts alike.
     """
-    rows = [(label, np.asarray(words, dtype=np.int64).view(np.uint64)) for label, words in
-            sample.select("text", "label").mapInArrow(_distinct_words, "label int, words array<long>").collect()]
-    labels = np.array([label for label, _ in rows], dtype=float)
+    rows = sample.select("text", "label").mapInArrow(_distinct_words, "label int, words array<long>").toArrow()
+    rows = rows.combine_chunks()
+    labels = rows["label"].to_numpy().astype(float)
     toxic = int(labels.sum())
     harmless = len(labels) - toxic
     share = (toxic + 0.5) / (len(labels) + 10)
     if not toxic or not harmless:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(share / (1 - share))))
-    lengths = [len(words) for _, words in rows]
-    words = np.concatenate([words for _, words in rows])
+    lists = rows["words"].combine_chunks()
+    words, lengths = lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().to_numpy()
     terms = _telling_terms(words, np.repeat(labels, lengths), toxic, harmless)
 
-    has = np.zeros((len(rows), len(terms) + 1))
+    has = np.zeros((len(labels), len(terms) + 1), dtype=np.float32)
     has[:, -1] = 1
     if len(terms):
         at = np.minimum(np.searchsorted(terms, words), len(terms) - 1)
         hit = terms[at] == words
-        has[np.repeat(np.arange(len(rows)), lengths)[hit], at[hit]] = 1
-    changes = _swap_changes(has, rows, terms, identity_terms)
+        has[np.repeat(np.arange(len(labels)), lengths)[hit], at[hit]] = 1
+    changes = _swap_changes(np.split(words, np.cumsum(lengths)[:-1]), terms, identity_terms)
     penalty = np.diag(np.r_[np.full(len(terms), smoothing), 1e-6]) + fairness * changes.T @ changes
     weights = np.r_[np.zeros(len(terms)), np.log(share / (1 - share))]
     for _ in range(25):  # Newton steps; the penalty is quadratic
@@ -127,7 +127,7 @@ def fit_toxicity(sample: DataFrame, identity_terms: tuple[tuple[str, ...], ...]
     return ToxicityModel(terms, weights[:-1], float(weights[-1]))
 
 
-def _swap_changes(has: np.ndarray, rows: list, terms: np.ndarray,
+def _swap_changes(texts: list[np.ndarray], terms: np.ndarray,
                   identity_terms: tuple[tuple[str, ...], ...]) -> np.ndarray:
     """How the features of sample texts change as identity terms are swapped; a row for each swap."""
     changes = []
@@ -136,10 +136,10 @@ def _swap_changes(has: np.ndarray, rows: list, terms: np.ndarray,
         column = {x: int(np.searchsorted(terms, np.uint64(x))) for x in hashes if x in terms}
         if not column:
             continue
-        for _, words in rows:
+        for words in texts:
             present = [x for x in hashes if x in words]
             for shift in range(1, len(hashes)) if present else ():
-                change = np.zeros(has.shape[1])
+                change = np.zeros(len(terms) + 1)
                 for x in present:
                     other = hashes[(hashes.index(x) + shift) % len(hashes)]
                     if x in column:
@@ -147,7 +147,7 @@ def _swap_changes(has: np.ndarray, rows: list, terms: np.ndarray,
                     if other in column:
                         change[column[other]] += 1
                 changes.append(change)
-    return np.array(changes) if changes else np.zeros((0, has.shape[1]))
+    return np.array(changes) if changes else np.zeros((0, len(terms) + 1))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, id_column: str = "doc_id",
