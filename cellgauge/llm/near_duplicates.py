@@ -112,7 +112,7 @@ def _first_shared_slot(a: str, b: str) -> Column:
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those pairs (one, other) whose full shingle sets are similar enough."""
     pairs = cut(pairs)
-    ids = cut(pairs.select(F.explode(F.array("one", "other")).alias("id")).distinct())
+    ids = cut(pairs.select(F.col("one").alias("id")).union(pairs.select("other")).distinct())
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     sets = cut(texts.join(ids, "id", "left_semi").mapInArrow(_shingle_sets, "id long, shingles array<long>")
                .dropDuplicates(["id"]))
