@@ -21,7 +21,7 @@ from cellgauge.sources.tables import read_table
 MAX_GRAMS = 1_500_000
 MAX_WORDS = 200_000
 # Counts of so many different words and grams are gathered before they leave a task.
-GATHERED = 6_000_000
+GATHERED = 1_500_000
 
 
 def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -32,6 +32,10 @@ def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each word (kind 0, by hash) and each gram (kind 1) occurs in the texts."""
     parts: tuple[list, list] = ([], [])
+    _built.clear()  # a model of an earlier corpus would only take memory
+
+    def size() -> int:
+        return sum(len(keys) for part in parts for keys, _ in part)
 
     def told() -> Iterator[pa.RecordBatch]:
         for kind, part in enumerate(parts):
@@ -46,8 +50,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in text_slices(batch):
             parts[0].append(np.unique(hash_words(data, offsets)[0], return_counts=True))
             parts[1].append(np.unique(grams(*normal_bytes(data, offsets)), return_counts=True))
-        if sum(len(keys) for part in parts for keys, _ in part) > GATHERED:
-            yield from told()
+            if size() > 2 * GATHERED:
+                for part in parts:
+                    part[:] = [_merge(part)]
+                if size() > GATHERED:
+                    yield from told()
     yield from told()
 
 

@@ -36,7 +36,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text",
-                limit: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+                limit: int = 1 << 20) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of a batch whose texts hold about ``limit`` bytes, one longer text at least.
 
     Yields the rows, all their UTF-8 bytes, and where each text begins and the last one ends.
