@@ -18,7 +18,7 @@ from cellgauge.sources.tables import read_table
 
 # Executors hold a trie of at most so many longest contexts with their next bytes, the most frequent
 # ones of the corpus, and at most so many word counts; other words are looked up by a join.
-MAX_GRAMS = 1_500_000
+MAX_GRAMS = 750_000
 MAX_WORDS = 200_000
 # Counts of so many different words and grams are gathered before they leave a task.
 GATHERED = 1_500_000
