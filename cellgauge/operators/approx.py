@@ -10,9 +10,8 @@ from cellgauge.schema import SERVED_RADIOS
 
 # percentile_approx accuracy: rank error at most n / accuracy (here 0.01 %).
 QUANTILE_ACCURACY = 10000
-# Relative standard deviation of the distinct-count sketch: 0.5 %, so a 2 %
-# error bound is four standard deviations away.
-DISTINCT_RSD = 0.005
+# Size of the distinct-count sketch.
+SKETCH_ENTRIES_LOG2 = 16
 
 
 def range_quantiles(towers: DataFrame) -> DataFrame:
@@ -26,7 +25,7 @@ def range_quantiles(towers: DataFrame) -> DataFrame:
     aggs = []
     for radio in SERVED_RADIOS:
         hit = F.col("radio") == F.lit(radio)
-        aggs.append(F.sum(F.when(hit, F.lit(1)).otherwise(F.lit(0))).cast("long").alias(f"n_{radio}"))
+        aggs.append(F.count_if(hit).alias(f"n_{radio}"))
         aggs.append(F.percentile_approx(F.when(hit, F.col("range")), [0.5, 0.9, 0.99],
                                         QUANTILE_ACCURACY).alias(f"q_{radio}"))
     per_radio = F.explode(F.array(*[
@@ -38,40 +37,16 @@ def range_quantiles(towers: DataFrame) -> DataFrame:
         F.col("s.q")[0].alias("p50"), F.col("s.q")[1].alias("p90"), F.col("s.q")[2].alias("p99"))
 
 
-# Radio values with fewer kept rows than this get an exact distinct count: a
-# sketch's relative error is largest on small sets, and small sets are cheap.
-EXACT_BELOW_ROWS = 100_000
-# Most radio values whose small-set list is broadcast; beyond it the list is
-# joined with a shuffle instead.
-BROADCAST_MAX_VALUES = 10_000
-
-
 def distinct_towers(towers_raw: DataFrame) -> DataFrame:
     """Per exact radio value: exact row count and the number of distinct
     towers (mcc, net, area, cell all present), within 2 %.
 
-    Large radio values use a HyperLogLog++ sketch (one pass, partial
-    aggregation); small ones are counted exactly by a two-stage distinct
-    restricted to them.
+    A theta sketch of 2**16 entries is exact up to that many towers and has a
+    relative standard deviation of 0.4 % beyond.
     """
-    key_cols = ["mcc", "net", "area", "cell"]
-    complete = F.lit(True)
-    for c in key_cols:
-        complete = complete & F.col(c).isNotNull()
-    tower = F.when(complete, F.struct(*key_cols))
-    stats = towers_raw.groupBy("radio").agg(
+    tower = F.array("mcc", "net", "area", "cell")
+    complete = F.when(~F.exists(tower, lambda part: part.isNull()), tower)
+    return towers_raw.groupBy("radio").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct(tower, DISTINCT_RSD).alias("n_sketch"),
-    )
-    small = stats.where(F.col("n_rows") < EXACT_BELOW_ROWS).select("radio")
-    if small.count() <= BROADCAST_MAX_VALUES:
-        small = F.broadcast(small)
-    exact = (
-        towers_raw.join(small, "radio", "left_semi").where(complete)
-        .select("radio", *key_cols).distinct()
-        .groupBy("radio").agg(F.count(F.lit(1)).alias("n_exact"))
-    )
-    return stats.join(exact, "radio", "left").select(
-        "radio", "n_rows",
-        F.when(F.col("n_rows") < EXACT_BELOW_ROWS, F.coalesce("n_exact", F.lit(0)))
-        .otherwise(F.col("n_sketch")).cast("long").alias("n_towers"))
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(complete, SKETCH_ENTRIES_LOG2)), F.lit(0))
+        .cast("long").alias("n_towers"))

@@ -15,7 +15,7 @@ from cellgauge.schema import EXCLUDED_RADIO, RAW_COLUMNS, TOWER_KEY
 
 
 def _count_if(cond: F.Column) -> F.Column:
-    return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
+    return F.count_if(cond)
 
 
 def radio_counts(snapshot_raw: DataFrame, diffs_raw: DataFrame) -> DataFrame:

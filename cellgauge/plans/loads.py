@@ -17,6 +17,8 @@ within a date), so rerunning any load leaves the store unchanged.
 
 from __future__ import annotations
 
+import re
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,10 +72,13 @@ def load_snapshot(spark: SparkSession, source: str | list[str], root: str,
     may be registered as catalog table ``table_name``, and the four serving
     tables are replaced from the stored rows (read back with radio pruning).
     The typed export is persisted for the two writes, so a gzip file is
-    decompressed once.
+    decompressed once.  Without a full export under ``source``, nothing changes
+    and FileNotFoundError is raised.
     """
-    raw = exports.scan_snapshot_csv(spark, source).withColumn(
-        "export_date", F.lit(None).cast("date")).persist(StorageLevel.MEMORY_AND_DISK)
+    found = exports.scan_snapshot_csv(spark, source)
+    if not found.inputFiles():
+        raise FileNotFoundError(f"no full export under {source}")
+    raw = found.withColumn("export_date", F.lit(None).cast("date")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.write_towers(clean_towers(raw), store.snapshot_path(root), mode="overwrite")
         _write_quarantine(raw, root)
@@ -121,15 +126,18 @@ def load_raw_export_files(spark: SparkSession, source_dir: str, root: str) -> No
 
     All full exports together form the snapshot; each date's diff files, from
     any folder, form that date's replaceable folder; dropped rows go to the
-    quarantine beside the store.
+    quarantine beside the store.  Without a full export, the stored snapshot
+    stays as it is.
     """
     rows = exports.scan_exports(spark, source_dir)
+    has_full = any(re.search(r"/cell_towers\.csv(\.gz)?$", path) for path in rows.inputFiles())
     rows = rows.where(F.col("export_date").isNotNull() | (F.col("file") == "cell_towers.csv")).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         full = rows.where(F.col("export_date").isNull())
         dated = rows.where(F.col("export_date").isNotNull())
-        store.write_towers(clean_towers(full), store.snapshot_path(root), mode="overwrite")
+        if has_full:
+            store.write_towers(clean_towers(full), store.snapshot_path(root), mode="overwrite")
         store.write_dated_towers(clean_dated(dated), store.diffs_path(root), replace_dates=True)
         _write_quarantine(rows.select("export_date", *RAW_COLUMNS), root)
     finally:

@@ -210,3 +210,19 @@ def test_tower_state_build_and_repeatable_merge(spark, folder):
     a = sorted(tuple(r) for r in spark.read.parquet(once).collect())
     b = sorted(tuple(r) for r in spark.read.parquet(twice).collect())
     assert a == b and len(a) == 3
+
+
+def test_loads_without_a_full_export_keep_the_snapshot(spark, folder):
+    _write(os.path.join(folder, "full", "cell_towers.csv.gz"), DIRTY[:2], True)
+    _write(os.path.join(folder, "full", "cell_towers.csv.bak"), DIRTY[:2], False)
+    _diff(folder, "2026-10-01", ["GSM,262,1,1,1,0,8.0,47.0,1300,5,1,1600000000,1700000100,0"])
+    root = os.path.join(folder, "store")
+    loads.load_snapshot(spark, os.path.join(folder, "full"), root)
+    loads.load_daily_diff(spark, os.path.join(folder, "diffs"), "2026-10-01", root)
+    before = _towers(spark, root)
+    assert len(before) == 3  # the copy named .bak isn't read
+    with pytest.raises(FileNotFoundError):
+        loads.load_snapshot(spark, os.path.join(folder, "diffs"), root)
+    assert _towers(spark, root) == before
+    loads.load_raw_export_files(spark, os.path.join(folder, "diffs"), root)
+    assert _towers(spark, root) == before
