@@ -18,14 +18,16 @@ from cellgauge.sources.tables import read_table
 # Links need 100 * shared shingles >= SIMILARITY * all shingles of the two documents.
 SIMILARITY = 75
 # The first 64 minimum hashes keep 15 bits each, packed by fours into chunks; they form the
-# index.  Another 300 keep 4 bits each and only help to tell candidates apart.
+# index.  Another 744 keep 2 bits each and only help to tell candidates apart.
 CHUNKS, CHUNK_LANES, LANE_BITS = 16, 4, 15
-EXTRA_WORDS, EXTRA_LANES, EXTRA_BITS = 20, 15, 4
+EXTRA_WORDS, EXTRA_LANES, EXTRA_BITS = 24, 31, 2
 # Of two documents with similarity 0.75, a minimum hash differs with probability 0.25.  The index
 # finds every pair of signatures with up to 31 of 64 lanes different, since one of 16 chunks then
-# has one error at most; more differ with a probability of about 1 in 100,000.  Of all 364 lanes,
-# about 86 differ, give or take 8; up to RADIUS may, which less than 1 in 10,000 such pairs exceed.
-INDEX_RADIUS, RADIUS = 31, 118
+# has one error at most; more differ with a probability of about 1 in 100,000.  Of all 808 lanes,
+# about 156 differ, give or take 11; up to RADIUS may, which about 1 in 10,000 such pairs exceed.
+INDEX_RADIUS, RADIUS = 31, 199
+# Index entries with more documents are cut into parts of about so many.
+PART_ROWS = 2_000
 # A list of up to so many document ids is broadcast to the scan of the texts; a longer one is joined.
 BROADCAST_IDS = 500_000
 
@@ -33,6 +35,7 @@ _hash_factors = np.random.default_rng(7).integers(
     1, 2**63, CHUNKS * CHUNK_LANES + EXTRA_WORDS * EXTRA_LANES, dtype=np.uint64) | np.uint64(1)
 _CHUNK_NAMES = [f"chunk{i}" for i in range(CHUNKS)]
 _EXTRA_NAMES = [f"extra{i}" for i in range(EXTRA_WORDS)]
+_BLOCK = ["slot", "value", "low", "high"]
 _SIGNATURE = ", ".join(f"{name} long" for name in _CHUNK_NAMES + _EXTRA_NAMES)
 
 
@@ -97,16 +100,79 @@ def _within_radius(a: str, b: str) -> Column:
             & (index <= INDEX_RADIUS) & (index + extra <= RADIUS))
 
 
-def _first_shared_slot(a: str, b: str) -> Column:
-    """The first index slot that two signatures share, so that each pair is met once."""
-    differences = _differences(a, b)
-    slot = F.lit(None).cast("int")
-    for chunk in reversed(range(CHUNKS)):
-        one, other = F.col(f"{a}.{_CHUNK_NAMES[chunk]}"), F.col(f"{b}.{_CHUNK_NAMES[chunk]}")
-        # The lane that differs is the one to leave out; equal chunks meet in the first slot already.
-        lane = sum((((one.bitwiseXOR(other)) >= (1 << LANE_BITS * k)).cast("int") for k in range(1, CHUNK_LANES)), F.lit(0))
-        slot = F.when(differences[chunk] <= 1, CHUNK_LANES * chunk + lane).otherwise(slot)
-    return slot
+def _earlier_shared_slot(equal: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    """Whether two signatures, given as one bit for each equal lane, also share a slot before this one."""
+    one, two, three = (equal >> np.uint64(k) for k in (1, 2, 3))
+    first_bits = np.uint64(0x1111111111111111)
+    shared = ((one & two & three & first_bits) | (equal & two & three & first_bits) << np.uint64(1)
+              | (equal & one & three & first_bits) << np.uint64(2) | (equal & one & two & first_bits) << np.uint64(3))
+    return (shared & ((np.uint64(1) << slot) - np.uint64(1))) != 0
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Near pairs of each block, from rows sorted by block.
+
+    Every row is compared with the next one, then with the one after that, for all blocks at once.
+    The last block of a batch waits for the next batch, as it may go on there.
+    """
+    waiting = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch] if waiting is None else [*waiting.to_batches(), batch]).combine_chunks()
+        keys = np.stack([rows.column(key).to_numpy() for key in _BLOCK], axis=1)
+        begins = np.flatnonzero(np.any(keys[1:] != keys[:-1], axis=1)) + 1
+        ready = int(begins[-1]) if len(begins) else 0
+        waiting = rows.slice(ready)
+        if ready:
+            yield _near_in_blocks(rows.slice(0, ready), np.append(0, begins))
+    if waiting is not None and waiting.num_rows:
+        yield _near_in_blocks(waiting, np.array([0, waiting.num_rows]))
+
+
+def _near_in_blocks(rows: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
+    """Pairs of rows in the same block that lie in different groups and have near signatures."""
+    ids, component, sizes, slot, own, low, high = (rows.column(name).to_numpy() for name in (
+        "id", "component", "n_shingles", "slot", "own", "low", "high"))
+    chunks = np.stack([rows.column(name).to_numpy() for name in _CHUNK_NAMES], axis=1)
+    lanes = np.stack([(chunks >> (LANE_BITS * k)) & ((1 << LANE_BITS) - 1) for k in range(CHUNK_LANES)],
+                     axis=2).reshape(len(ids), -1).astype(np.uint16)
+    extra = np.stack([rows.column(name).to_numpy() for name in _EXTRA_NAMES], axis=1)
+    low_bits = np.int64(sum(1 << (EXTRA_BITS * lane) for lane in range(EXTRA_LANES)))
+    ends = np.repeat(bounds[1:], np.diff(bounds))
+    a, step, found = np.arange(len(ids)), 0, []
+    while len(a):
+        step += 1
+        a = a[a + step < ends[a]]
+        one = a[(component[a] != component[a + step]) & ((low[a] == high[a]) | (own[a] != own[a + step]))]
+        other = one + step
+        alike = 100 * np.minimum(sizes[one], sizes[other]) >= SIMILARITY * np.maximum(sizes[one], sizes[other])
+        one, other = one[alike], other[alike]
+        equal = np.packbits(lanes[one] == lanes[other], axis=1, bitorder="little").view(np.uint64).reshape(-1)
+        differ = CHUNKS * CHUNK_LANES - np.bitwise_count(equal).astype(np.int64)
+        near = (differ <= INDEX_RADIUS) & ~_earlier_shared_slot(equal, slot[one].astype(np.uint64))
+        one, other, differ = one[near], other[near], differ[near]
+        bits = extra[one] ^ extra[other]
+        differ += np.bitwise_count((bits | bits >> 1) & low_bits).sum(axis=1, dtype=np.int64)
+        near = differ <= RADIUS
+        found.append((ids[one[near]], ids[other[near]]))
+    pairs = [np.concatenate(side) for side in zip(*found)]
+    return pa.RecordBatch.from_arrays([pa.array(side) for side in pairs], ["one", "other"])
+
+
+def _near_pairs(entries: DataFrame) -> DataFrame:
+    """Pairs of documents that share an index entry, lie in different groups and have near signatures.
+
+    ``entries`` has n_entry, the number of documents in the row's entry.  A large entry is cut into
+    parts, and each two of its parts meet in a block of their own.  A pair is reported in the first
+    entry that it shares.
+    """
+    parts = F.ceil(F.col("n_entry") / PART_ROWS).cast("int")
+    blocks = (entries.withColumn("own", F.pmod(F.xxhash64("id"), parts).cast("int"))
+              .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+              .withColumn("low", F.least("own", "part")).withColumn("high", F.greatest("own", "part")))
+    # A given number of partitions stays as it is; few bytes can mean many comparisons.
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (blocks.repartition(tasks, *_BLOCK).sortWithinPartitions(*_BLOCK)
+            .mapInArrow(_compare_blocks, "one long, other long"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -163,15 +229,11 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id",
 
     grouped = (entries.select("slot", "value", "id").join(groups, "id", "left")
                .withColumn("component", F.coalesce("component", "id")))
-    mixed = (grouped.groupBy("slot", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("slot", "value"))
+    mixed = (grouped.groupBy("slot", "value").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n_entry"))
+        .where("low < high").select("slot", "value", "n_entry"))
     apart = cut(grouped.join(mixed, ["slot", "value"]).join(sets, "id"))
-    near = (apart.alias("a").join(apart.alias("b"), (F.col("a.slot") == F.col("b.slot"))
-                                  & (F.col("a.value") == F.col("b.value"))
-                                  & (F.col("a.component") < F.col("b.component")) & _within_radius("a", "b")
-                                  & (F.col("a.slot") == _first_shared_slot("a", "b")))
-            .select(F.col("a.id").alias("one"), F.col("b.id").alias("other")))
-    links = _confirmed(near, texts).union(groups.select("id", "component"))
+    links = _confirmed(_near_pairs(apart), texts).union(groups.select("id", "component"))
     groups = connected_components(links).withColumnRenamed("node", "id")
 
     members = sets.select("set_high", "set_low", "id").join(groups, "id", "left").select(

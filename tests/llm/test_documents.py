@@ -7,6 +7,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cellgauge.llm import (byte_pairs, decontamination, labelled, language_model, licences, near_duplicates,
@@ -63,6 +64,27 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(i for i in ids if i is not None) == sorted(i for i, g in group.items() if i == g)
 
 
+def test_large_index_entries_are_compared_in_parts(spark, monkeypatch):
+    base, source, rows = words(5, 80), random.Random(2), []
+    for i in range(60):
+        copy = list(base)
+        for _ in range(2):
+            copy[source.randrange(80)] = f"new{i}x{source.randrange(10**6)}"
+        rows.append((i, " ".join(copy)))
+    found = []
+
+    def pairs(entries, plain=near_duplicates._near_pairs):
+        near = plain(entries.withColumn("component", F.col("id")))
+        found.append(sorted((min(r), max(r)) for r in near.collect()))
+        return near
+
+    monkeypatch.setattr(near_duplicates, "_near_pairs", pairs)
+    for rows_in_part in (2_000, 7):
+        monkeypatch.setattr(near_duplicates, "PART_ROWS", rows_in_part)
+        near_duplicates.near_duplicate_groups(table(spark, rows)).count()
+    assert found[0] and found[0] == found[1] and len(set(found[0])) == len(found[0])
+
+
 def test_empty_table(spark):
     empty = table(spark, [])
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
