@@ -41,6 +41,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "load_summary": quality.load_summary,
     "quarantine_rejected_rows": quality.quarantine_rejected_rows,
     "grid_cell_density": quality.grid_cell_density,
+    "dense_cell_report": quality.dense_cell_report,
     "approx_range_quantiles": quality.approx_range_quantiles,
     "approx_distinct_towers": quality.approx_distinct_towers,
     "upsert_tower_state": quality.upsert_tower_state,
@@ -57,3 +58,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "export_file_inventory": exports.export_file_inventory,
     "validate_export_lines": exports.validate_export_lines,
 }
+
+# Jobs that also take the folder of loaded towers.
+STORE_JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
+    "coverage_from_store": coverage.coverage_from_store,
+}

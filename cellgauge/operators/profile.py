@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.functions.towers import has_tower_key, is_finite, is_kept, is_served
-from cellgauge.schema import EXCLUDED_RADIO, RAW_COLUMNS, TOWER_KEY
+from cellgauge.schema import EXCLUDED_RADIO, RAW_COLUMNS, SERVED_RADIOS, TOWER_KEY
 
 
 def _count_if(cond: F.Column) -> F.Column:
@@ -185,3 +185,23 @@ def cell_density(towers: DataFrame) -> DataFrame:
         .groupBy("cell_lon", "cell_lat", "radio")
         .agg(F.count(F.lit(1)).alias("n_towers"), F.avg("range").alias("avg_range"))
     )
+
+
+def dense_cells(towers: DataFrame, one_in: int = 200) -> DataFrame:
+    """One-degree cells that hold at least one in ``one_in`` of all served towers on the globe.
+
+    Four rows per cell: each radio's towers there, and their share of all towers of that radio.
+    The counts have a row per cell, so at most 65,341 rows at any number of towers.
+    """
+    counts = (
+        towers.where(is_served() & F.col("lon").between(-180, 180) & F.col("lat").between(-90, 90))
+        .groupBy(F.floor("lon").cast("int").alias("cell_lon"), F.floor("lat").cast("int").alias("cell_lat"))
+        .agg(F.count(F.lit(1)).alias("n"), *[F.count_if(F.col("radio") == r).alias(r) for r in SERVED_RADIOS])
+    )
+    totals = counts.select(F.struct(*[F.sum(c).alias(c) for c in ("n", *SERVED_RADIOS)])).scalar()
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(r).alias("radio"), F.col(r).alias("n_towers"),
+                 F.coalesce(F.try_divide(F.col(r), F.col("totals")[r]), F.lit(0.0)).alias("share"))
+        for r in SERVED_RADIOS]))
+    return (counts.withColumn("totals", totals).where(one_in * F.col("n") >= F.col("totals")["n"])
+            .select("cell_lon", "cell_lat", rows.alias("row")).select("cell_lon", "cell_lat", "row.*"))

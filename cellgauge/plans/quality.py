@@ -110,6 +110,11 @@ def grid_cell_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.cell_density(served_state(*_both(spark, tables_dir)))
 
 
+def dense_cell_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells so crowded with towers that they are hot spots for lookups."""
+    return profile.dense_cells(served_state(*_both(spark, tables_dir)))
+
+
 def approx_range_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of range per served radio."""
     return approx.range_quantiles(served_state(*_both(spark, tables_dir)))
@@ -251,6 +256,19 @@ FROM t WHERE radio IN {Q.SERVED_LIST} AND isfinite(lon) AND isfinite(lat)
 GROUP BY ALL
 """
 
+DENSE_CELL_REPORT_SQL = f"""
+WITH t AS (
+  SELECT CAST(floor(lon) AS INT) AS cell_lon, CAST(floor(lat) AS INT) AS cell_lat, radio
+  FROM ({Q.SERVED_STATE}) WHERE radio IN {Q.SERVED_LIST} AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90),
+dense AS (SELECT cell_lon, cell_lat FROM t GROUP BY ALL HAVING 200 * COUNT(*) >= (SELECT COUNT(*) FROM t)),
+n AS (SELECT cell_lon, cell_lat, radio, COUNT(*) AS n FROM t GROUP BY ALL),
+total AS (SELECT radio, COUNT(*) AS n FROM t GROUP BY radio)
+SELECT d.cell_lon, d.cell_lat, r.radio, COALESCE(n.n, 0) AS n_towers, COALESCE(n.n / total.n, 0) AS share
+FROM dense d CROSS JOIN {Q.RADIO_VALUES}
+LEFT JOIN n ON n.cell_lon = d.cell_lon AND n.cell_lat = d.cell_lat AND n.radio = r.radio
+LEFT JOIN total ON total.radio = r.radio
+"""
+
 UPSERT_TOWER_STATE_SQL = f"""
 WITH c AS (
   SELECT radio, mcc, net, area, cell, lat, lon, range, updated, CAST(NULL AS DATE) AS source_date

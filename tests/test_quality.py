@@ -26,6 +26,7 @@ CASES = [
     ("load_summary", q.load_summary, q.LOAD_SUMMARY_SQL),
     ("quarantine_rejected_rows", q.quarantine_rejected_rows, q.QUARANTINE_REJECTED_ROWS_SQL),
     ("grid_cell_density", q.grid_cell_density, q.GRID_CELL_DENSITY_SQL),
+    ("dense_cell_report", q.dense_cell_report, q.DENSE_CELL_REPORT_SQL),
     ("upsert_tower_state", q.upsert_tower_state, q.UPSERT_TOWER_STATE_SQL),
     ("coverage_report_as_of", tl.coverage_report_as_of, tl.COVERAGE_REPORT_AS_OF_SQL),
     ("coverage_grade_changes", tl.coverage_grade_changes, tl.COVERAGE_GRADE_CHANGES_SQL),
