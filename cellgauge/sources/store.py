@@ -69,19 +69,19 @@ def _to_files(towers: DataFrame, extra: list[str]) -> DataFrame:
 def repartition_by_radio(towers: DataFrame) -> DataFrame:
     """Towers shuffled so that each radio's rows are written together.
 
-    Range partitioning on (radio, lon) rather than hashing on radio alone: a
-    crowded radio spreads over many tasks, each holding a band of longitudes.
+    Range partitioning on (radio, position, range) rather than hashing on radio
+    alone: a crowded radio spreads over many tasks, and so does a crowded position.
     """
     return _spread(towers, ["radio"])
 
 
 def _spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Range-partition on keys and longitude, sorted within each partition.
+    """Range-partition on keys, position and range, sorted within each partition.
 
     No partition count is fixed, so adaptive execution sizes the write tasks
     from the data (coalescing small ranges).
     """
-    return df.repartitionByRange(*keys, "lon").sortWithinPartitions(*keys, "lon", "lat")
+    return df.repartitionByRange(*keys, "lon", "lat", "range").sortWithinPartitions(*keys, "lon", "lat")
 
 
 def write_towers(towers: DataFrame, path: str, mode: str = "overwrite") -> None:

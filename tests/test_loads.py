@@ -13,7 +13,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from cellgauge.plans import loads
+from cellgauge.plans import coverage, loads
 from cellgauge.sources import exports, serving, store
 from cellgauge.streaming import diffs as diff_stream
 
@@ -226,3 +226,30 @@ def test_loads_without_a_full_export_keep_the_snapshot(spark, folder):
     assert _towers(spark, root) == before
     loads.load_raw_export_files(spark, os.path.join(folder, "diffs"), root)
     assert _towers(spark, root) == before
+
+
+def test_towers_at_one_position_are_written_by_several_tasks(spark):
+    towers = spark.range(20_000).selectExpr("'LTE' AS radio", "0D AS lat", "0D AS lon", "CAST(id AS INT) AS range")
+    path = tempfile.mkdtemp(prefix="store-") + "/snapshot"
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store.write_towers(towers, path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    assert len([f for f in os.listdir(f"{path}/radio=LTE") if f.endswith(".parquet")]) > 1
+    assert store.read_towers(spark, path).distinct().count() == 20_000
+
+
+def test_coverage_from_stored_towers(spark):
+    work = tempfile.mkdtemp(prefix="store-")
+    spark.sql("SELECT 1L AS probe_id, CAST(9 AS DECIMAL(9,6)) AS plon, CAST(48 AS DECIMAL(9,6)) AS plat "
+              "UNION ALL SELECT 2L, NULL, CAST(48 AS DECIMAL(9,6))").write.parquet(f"{work}/probes.parquet")
+    report = coverage.coverage_from_store(spark, work, f"{work}/towers")
+    assert sorted(map(tuple, report.collect())) == [(1, "None", "None", "None", "None"), (2, "None", "None", "None", "None")]
+    towers = spark.createDataFrame([("GSM", 48.0, 10.0, 900), ("LTE", 49.0, 9.0, 1400), ("LTE", 48.0, 10.5, 9),
+                                    ("WIMAX", 48.0, 9.0, 5)], "radio string, lat double, lon double, range int")
+    store.write_towers(towers, store.snapshot_path(f"{work}/towers"))
+    store.write_one_date(towers.where("radio = 'LTE'").withColumn("range", F.lit(1700)), f"{work}/towers", "2026-10-05")
+    report = coverage.coverage_from_store(spark, work, f"{work}/towers")
+    assert sorted(map(tuple, report.collect())) == [(1, "Poor", "None", "None", "Great"), (2, "None", "None", "None", "None")]
