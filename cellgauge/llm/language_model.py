@@ -6,7 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +15,13 @@ from cellgauge.llm.partial_matching import ORDER, KeyTable, PartialMatchingModel
 from cellgauge.llm.words import hash_words, text_slices
 from cellgauge.sources.tables import read_table
 
-# Executors hold a trie of at most so many longest contexts with their next bytes, the most frequent
-# ones of the corpus, and at most so many word counts; other words are looked up by a join.
-MAX_GRAMS = 750_000
+# Executors hold the scores of at most so many grams, the most frequent ones of the texts, and at most
+# so many word counts; other grams and words are looked up by a join.
+MAX_GRAMS = 4_000_000
 MAX_WORDS = 200_000
+# Grams are scored together if their contexts end in the same SUFFIX bytes, about so many at a time.
+SUFFIX = 3
+SCORED_TOGETHER = 250_000
 # Counts of so many different words and grams are gathered before they leave a task.
 GATHERED = 1_500_000
 
@@ -30,9 +32,8 @@ def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word (kind 0, by hash) and each gram (kind 1) occurs in the texts."""
-    parts: tuple[list, list] = ([], [])
-    _built.clear()  # a model of an earlier corpus would only take memory
+    """How often each word (kind 0, by hash) and gram (kind 1) occurs in training texts, and gram in others (kind 2)."""
+    parts: tuple[list, list, list] = ([], [], [])
 
     def size() -> int:
         return sum(len(keys) for part in parts for keys, _ in part)
@@ -47,9 +48,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     ["kind", "key", "n"])
 
     for batch in batches:
-        for _, data, offsets in text_slices(batch):
-            parts[0].append(np.unique(hash_words(data, offsets)[0], return_counts=True))
-            parts[1].append(np.unique(grams(*normal_bytes(data, offsets)), return_counts=True))
+        for rows, data, offsets in text_slices(batch):
+            learnt = rows.column("learnt").to_numpy(zero_copy_only=False)
+            hashes, first = hash_words(data, offsets)
+            text, stops = normal_bytes(data, offsets)
+            packed, known = grams(text, stops), np.repeat(learnt, np.diff(stops))
+            for part, keys in zip(parts, (hashes[np.repeat(learnt, np.diff(first))], packed[known], packed[~known])):
+                part.append(np.unique(keys, return_counts=True))
             if size() > 2 * GATHERED:
                 for part in parts:
                     part[:] = [_merge(part)]
@@ -65,6 +70,54 @@ def _most_frequent(counts: DataFrame, limit: int) -> int:
     return rarest["n"][allowed - 1].as_py() if allowed else 100_001
 
 
+def _score_grams(counts: DataFrame) -> DataFrame:
+    """Score each gram's last byte after the bytes before it, under a PPM model of the grams with their counts ``n``.
+
+    Returns key, seen and score (to base 10).  What the model knows of a context depends only on
+    grams with the same end of the context and on those of the shortest contexts.  The latter are few
+    and go to all tasks, so each task builds the part of the whole trie that its grams need.
+    """
+    low = F.col("key").bitwiseAND(F.lit((1 << 8 * SUFFIX) - 1))
+    short = counts.where("n > 0").groupBy(low.alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+    shared = counts.sparkSession.sparkContext.broadcast((short["gram"].to_numpy().view(np.uint64), short["n"].to_numpy()))
+
+    def suffix(keys: np.ndarray) -> np.ndarray:
+        return (keys >> np.uint64(8)) & np.uint64((1 << 8 * SUFFIX) - 1)
+
+    def scored(keys: np.ndarray, n: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
+        trained, levels = n > 0, []
+        for order in range(ORDER + 1):
+            longer, times = shared.value if order < SUFFIX else (keys[trained], n[trained])
+            levels.append(_merge([(longer & np.uint64((1 << 8 * (order + 1)) - 1), times)]))
+        orders = np.repeat(np.arange(ORDER + 1), [len(level) for level, _ in levels])
+        model = PartialMatchingModel(*map(np.concatenate, zip(*levels)), orders)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys.view(np.int64)), pa.array(seen), pa.array(model.log_probabilities(keys) / np.log(10))],
+            ["key", "seen", "score"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, wanted = [], 0, SCORED_TOGETHER
+        for batch in batches:
+            held.append([batch.column(name).to_numpy() for name in ("key", "n", "seen")])
+            size += batch.num_rows
+            if size >= wanted:
+                keys, n, seen = map(np.concatenate, zip(*held))
+                keys = keys.view(np.uint64)
+                ends = suffix(keys)
+                last = int(np.searchsorted(ends, ends[-1]))  # more grams of the last suffix may follow
+                if last:
+                    yield scored(keys[:last], n[:last], seen[:last])
+                held, size = [[keys[last:].view(np.int64), n[last:], seen[last:]]], len(keys) - last
+                wanted = max(SCORED_TOGETHER, 2 * size)
+        if size:
+            keys, n, seen = map(np.concatenate, zip(*held))
+            yield scored(keys.view(np.uint64), n, seen)
+
+    end = F.shiftrightunsigned("key", 8).bitwiseAND(F.lit((1 << 8 * SUFFIX) - 1))
+    return (counts.withColumn("suffix", end).repartition("suffix").sortWithinPartitions("suffix")
+            .select("key", "n", "seen").mapInArrow(score, "key long, seen long, score double"))
+
+
 def score_documents(documents: DataFrame, training: Column, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """Score whole texts under a PPM model of the documents for which ``training`` is true.
@@ -76,68 +129,62 @@ def score_documents(documents: DataFrame, training: Column, id_column: str = "do
     texts consist of the end.  Without training texts, all bytes are equally likely.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    learnt = documents.where(training).select(F.col(text_column).alias("text"))
-    counts = cut(learnt.mapInArrow(_count, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")))
-    words, longest = counts.where("kind = 0").select("key", "n"), counts.where("kind = 1").select("key", "n")
-    n_texts = learnt.count()
+    learnt = documents.select(F.col(text_column).alias("text"), F.coalesce(training, F.lit(False)).alias("learnt"))
+    counts = cut(learnt.mapInArrow(_count, "kind int, key long, n long").groupBy((F.col("kind") > 0).alias("is_gram"), "key").agg(
+        F.sum(F.when(F.col("kind") < 2, F.col("n")).otherwise(0)).alias("n"), F.sum("n").alias("seen")))
+    words = counts.where("NOT is_gram").select("key", "n")
+    n_texts = learnt.where("learnt").count()
     tokens, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, different = tokens + n_texts, different + (n_texts > 0)
 
-    least = _most_frequent(longest, MAX_GRAMS)
-    by_order = F.explode(F.array(*[F.struct(
-        F.lit(order).alias("order"), F.col("key").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1)).alias("gram"))
-        for order in range(ORDER + 1)]))
-    # A gram's shorter forms are at least as frequent, so the trie stays whole.
-    trie = (longest.select("n", by_order.alias("at")).groupBy("at.order", "at.gram").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= least).toArrow())
+    gram_scores = cut(_score_grams(counts.where("is_gram").select("key", "n", "seen")))
+    least = _most_frequent(gram_scores.select(F.col("seen").alias("n")), MAX_GRAMS)
+    common = gram_scores.where(F.col("seen") >= least).select("key", "score").toArrow()
     frequent = words.where(F.col("n") >= _most_frequent(words, MAX_WORDS)).toArrow()
     shared = documents.sparkSession.sparkContext.broadcast((
-        trie["gram"].to_numpy().view(np.uint64), trie["n"].to_numpy(), trie["order"].to_numpy(),
-        frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy()))
+        KeyTable(common["key"].to_numpy().view(np.uint64)), np.append(common["score"].to_numpy(), 0.0),
+        KeyTable(frequent["key"].to_numpy().view(np.uint64)), np.append(np.log10(frequent["n"].to_numpy() + 1.0), 0.0)))
+
+    def lists(keys: np.ndarray, missing: np.ndarray, first: np.ndarray) -> pa.ListArray:
+        """The missing keys of each text."""
+        before = np.concatenate(([0], np.cumsum(missing)))
+        return pa.ListArray.from_arrays(pa.array(before[first].astype(np.int32)), pa.array(keys[missing].view(np.int64)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known, known_counts = _model(shared)
+        # The last value of each is 0, for keys that are not in the table.
+        known_grams, scores, known_words, logs = shared.value
         for batch in batches:
             for rows, data, offsets in text_slices(batch):
                 text, stops = normal_bytes(data, offsets)
-                scores = np.add.reduceat(model.log_probabilities(grams(text, stops)), stops[:-1]) / np.log(10)
+                packed = grams(text, stops)
+                gram = known_grams.find(packed)
                 hashes, first = hash_words(data, offsets)
-                row = known.find(hashes)
-                found = np.concatenate(([0], np.cumsum(row >= 0)))
-                logs = np.concatenate(([0.0], np.cumsum(np.where(
-                    row >= 0, np.log10(known_counts[row] + 1.0) if len(known_counts) else 0.0, 0.0))))
-                rare = pa.ListArray.from_arrays(pa.array((first - found[first]).astype(np.int32)),
-                                                pa.array(hashes[row < 0].view(np.int64)))
+                word = known_words.find(hashes)
+                word_logs = np.concatenate(([0.0], np.cumsum(logs[word])))
+                n_frequent = np.concatenate(([0], np.cumsum(word >= 0)))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("id"), pa.array(np.diff(first) + 1), pa.array(np.diff(found[first])),
-                     pa.array(np.diff(logs[first])), pa.array(scores), rare],
-                    ["id", "n_tokens", "n_frequent", "frequent_logs", "score", "rare"])
+                    [rows.column("id"), pa.array(np.diff(first) + 1), pa.array(np.diff(n_frequent[first])),
+                     pa.array(np.diff(word_logs[first])), pa.array(np.add.reduceat(scores[gram], stops[:-1])),
+                     lists(hashes, word < 0, first), lists(packed, gram < 0, stops)],
+                    ["id", "n_tokens", "n_frequent", "frequent_logs", "frequent_score", "rare", "rare_grams"])
 
     scored = cut(texts.mapInArrow(score, "id long, n_tokens long, n_frequent long, frequent_logs double, "
-                                         "score double, rare array<long>"))
+                                         "frequent_score double, rare array<long>, rare_grams array<long>"))
+    shared.destroy()  # the scores are stored
     scored = scored.withColumn("row", F.monotonically_increasing_id())
     rare = (scored.select("row", F.explode("rare").alias("key")).join(words, "key")
             .groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs")))
+    rare_grams = (scored.select("row", F.explode("rare_grams").alias("key"))
+                  .join(gram_scores.where(F.col("seen") < least).select("key", "score"), "key")
+                  .groupBy("row").agg(F.sum("score").alias("rare_score")))
     zero = F.lit(0)
     base = (F.col("frequent_logs") + F.coalesce("rare_logs", zero) + F.log10(F.lit(float(n_texts + 1)))
             - F.col("n_tokens") * F.log10(F.lit(float(tokens + different + 1))))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.drop("rare", "rare_grams").join(rare, "row", "left").join(rare_grams, "row", "left").select(
         F.col("id").alias(id_column), "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", zero) + int(n_texts > 0)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
-
-
-_built: dict[tuple, tuple[PartialMatchingModel, KeyTable, np.ndarray]] = {}
-
-
-def _model(shared: Broadcast) -> tuple[PartialMatchingModel, KeyTable, np.ndarray]:
-    """The model and the table of frequent words of this process, built on first use."""
-    packed, n, orders, words, word_counts = shared.value
-    key = len(packed), int(n.sum()), int(packed.sum()), len(words), int(words.sum())
-    if key not in _built:
-        _built.clear()
-        _built[key] = PartialMatchingModel(packed, n, orders), KeyTable(words), word_counts
-    return _built[key]
+        F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (F.col("frequent_score") + F.coalesce("rare_score", zero)).alias("score"))
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -63,39 +63,29 @@ def grams(text: np.ndarray, stops: np.ndarray) -> np.ndarray:
 
 
 class KeyTable:
-    """A hash table from 64-bit keys to row numbers, probed for many keys at once."""
+    """A compact table from different 64-bit keys to their row numbers, probed for many keys at once."""
 
     def __init__(self, keys: np.ndarray):
-        bits = max(int(np.ceil(np.log2(2 * len(keys) + 2))), 4)
-        self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
-        self.keys = np.full(1 << bits, _NONE)
-        self.rows = np.zeros(1 << bits, dtype=np.int32)
-        left, slot = np.arange(len(keys)), self._slot(keys)
-        while len(left):
-            free = self.keys[slot] == _NONE
-            self.rows[slot[free]] = left[free]  # the last one to want a slot gets it
-            won = free & (self.rows[slot] == left)
-            self.keys[slot[won]] = keys[left[won]]
-            left, slot = left[~won], (slot[~won] + 1) & self.mask
-
-    def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return (mix(keys) >> self.shift).astype(np.int64)
+        bits = max(int(np.ceil(np.log2(len(keys) + 1))), 4)
+        hashes = mix(keys)
+        order = np.argsort(hashes)
+        self.shift = np.uint64(64 - bits)
+        # In order of the hashes; the last entry stands for no key.
+        self.hashes = np.append(hashes[order], _NONE)
+        self.rows = np.append(order, -1).astype(np.int32)
+        self.starts = np.searchsorted(hashes[order], np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The row number of each key, -1 where it has none."""
-        slot = self._slot(keys)
-        found = self.keys[slot]
-        rows = np.where(found == keys, self.rows[slot], -1)
-        left = np.flatnonzero((found != keys) & (found != _NONE))
-        slot = slot[left]
+        hashes = mix(keys)
+        at = self.starts[(hashes >> self.shift).astype(np.int64)]
+        found = self.hashes[at]
+        left = np.flatnonzero(found < hashes)
         while len(left):
-            slot = (slot + 1) & self.mask
-            found = self.keys[slot]
-            hit = found == keys[left]
-            rows[left[hit]] = self.rows[slot[hit]]
-            go_on = ~hit & (found != _NONE)
-            left, slot = left[go_on], slot[go_on]
-        return rows
+            at[left] += 1
+            found[left] = self.hashes[at[left]]
+            left = left[found[left] < hashes[left]]
+        return np.where(found == hashes, self.rows[at], -1)
 
 
 @dataclass

@@ -6,12 +6,13 @@ import math
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cellgauge.llm import (byte_pairs, decontamination, labelled, language_model, licences, near_duplicates,
-                           personal_data, quality, sharding, toxicity)
+                           partial_matching, personal_data, quality, sharding, toxicity)
 
 SCHEMA = "doc_id long, text string, score double, id string, component long"
 
@@ -128,6 +129,23 @@ def test_scores_equal_a_plain_count(spark):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_rare_contexts_count(spark, monkeypatch):
+    rows = [(i, " ".join(words(i, 30))) for i in range(40)] + [(60, None), (61, "Never SEEN é"), (62, "Never SEEN é")]
+    training = labelled.held_out(3, 0)
+    learnt = {r.doc_id for r in table(spark, rows).where(training).collect()}
+    packed = lambda text: partial_matching.grams(*partial_matching.normal_bytes(
+        np.frombuffer(data := (text or "").encode(), np.uint8), np.array([0, len(data)])))
+    seen = np.concatenate([packed(text) for i, text in rows if i in learnt])
+    levels = [np.unique(seen & np.uint64(2 ** (8 * k + 8) - 1), return_counts=True) for k in range(partial_matching.ORDER + 1)]
+    model = partial_matching.PartialMatchingModel(
+        *map(np.concatenate, zip(*levels)), np.repeat(np.arange(len(levels)), [len(keys) for keys, _ in levels]))
+    monkeypatch.setattr(language_model, "SCORED_TOGETHER", 50)
+    for held in (100, 10**6):  # the scores don't depend on how many grams executors hold
+        monkeypatch.setattr(language_model, "MAX_GRAMS", held)
+        found = {r.doc_id: r.score for r in language_model.score_documents(table(spark, rows), training).collect()}
+        assert found == {i: pytest.approx(model.log_probabilities(packed(text)).sum() / np.log(10)) for i, text in rows}
+
+
 def test_identity_terms_do_not_sway_toxicity(spark):
     # Made-up labelled sentences in which one group is named in most of the toxic ones.
     source, rows = random.Random(4), []
