@@ -33,6 +33,32 @@ LICENCE_NAMES = {
 NOTICE_OPENINGS = ("", "the", "this work is", "this document is", "this text is", "this file is", "this software is",
                    "this project is")
 NOTICE_VERBS = ("licensed under", "released under", "distributed under", "published under")
+# Titles that may stand above a licence's text.
+LICENCE_TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)"),
+    "Zlib": ("zlib License", "The zlib License", "The zlib/libpng License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License'),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License'),
+    "Apache-2.0": ("Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",),
+    "MPL-2.0": ("Mozilla Public License Version 2.0",),
+    "GPL-2.0-only": ("GNU General Public License Version 2, June 1991",),
+    "GPL-3.0-only": ("GNU General Public License Version 3, 29 June 2007",),
+    "LGPL-2.1-only": ("GNU Lesser General Public License Version 2.1, February 1999",),
+    "LGPL-3.0-only": ("GNU Lesser General Public License Version 3, 29 June 2007",),
+    "CC0-1.0": ("Creative Commons Legal Code CC0 1.0 Universal", "CC0 1.0 Universal"),
+}
+# Lines of the standard file headers that name their licence.
+HEADER_LINES = (
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not'),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in'),
+    ("Apache-2.0", "The ASF licenses this file to You under the Apache License, Version 2.0"),
+    ("MPL-2.0", "License, v. 2.0. If a copy of the MPL was not distributed with this"),
+    ("MPL-2.0", "file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+)
+# What follows the terms, such as advice on applying them, is often left out.
+_AFTER_TERMS = r"(?s)(END OF TERMS AND CONDITIONS).*"
 # Spellings that count as equal, the second one being canonical.
 EQUIVALENT_SPELLINGS = (
     ("licence", "license"), ("sub license", "sublicense"), ("non commercial", "noncommercial"),
@@ -56,9 +82,11 @@ def _whole(canonical: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """Licences as (license_id, text): full texts of short licences, and notices that name one.
+    """Licences as (license_id, text): full texts, notices and header lines that name one.
 
-    The texts are those of the files in ``licence_texts``, named by SPDX identifier.
+    The texts are those of the files in ``licence_texts``, named by SPDX identifier.  Each is there
+    with and without its titles and what follows the terms.  AGPL-3.0 and the CC BY licences have no
+    file and are known by their notices only.
     """
     texts = [(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8"))
              for file in resources.files("cellgauge.llm").joinpath("licence_texts").iterdir()
@@ -70,9 +98,16 @@ def known_licences(spark: SparkSession) -> DataFrame:
                .select("license_id", F.concat_ws(" ", "opening", "verb", "article", "name").alias("text")))
     identifiers = spark.range(1).select(names).select(
         "license_id", F.concat(F.lit("SPDX-License-Identifier: "), "license_id").alias("text"))
-    files = spark.range(1).select(F.explode(F.array(*[
-        F.struct(F.lit(name).alias("license_id"), F.lit(text).alias("text")) for name, text in sorted(texts)])).alias("file"))
-    return files.select("file.*").union(notices).union(identifiers)
+    pairs = lambda values: F.explode(F.array(*[
+        F.struct(F.lit(name).alias("license_id"), F.lit(text).alias("text")) for name, text in values])).alias("pair")
+    titles = F.create_map(*[F.lit(x) for name, all_ in LICENCE_TITLES.items() for x in (name, "\n".join(("", *all_)))])
+    files = (spark.range(1).select(pairs(sorted(texts))).select("pair.*")
+             .select("license_id", F.explode(F.array("text", F.regexp_replace("text", _AFTER_TERMS, "$1"))).alias("text"),
+                     F.coalesce(titles[F.col("license_id")], F.lit("")).alias("titles"))
+             .select("license_id", "text", F.explode(F.split("titles", "\n")).alias("title"))
+             .select("license_id", F.concat_ws("\n", "title", "text").alias("text")))
+    headers = spark.range(1).select(pairs(HEADER_LINES)).select("pair.*")
+    return files.union(notices).union(identifiers).union(headers)
 
 
 def find_licences(documents: DataFrame, licences: DataFrame | None = None, id_column: str = "doc_id",

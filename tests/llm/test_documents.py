@@ -198,6 +198,20 @@ def test_licences_in_other_spelling(spark):
     assert sorted((r.doc_id, r.license_id, r.whole_text, r.n_lines) for r in found) == [(1, "MIT", True, 0), (2, "MIT", False, 1)]
 
 
+def test_whole_licences_with_titles_and_headers(spark):
+    full = {}
+    for r in licences.known_licences(spark).where("length(text) > 500").collect():
+        full.setdefault(r.license_id, []).append(r.text)
+    mit, apache = min(full["MIT"], key=len), max(full["Apache-2.0"], key=len)
+    rows = [(1, "MIT License\n\nCopyright (c) 2020 Someone\n\n" + mit), (2, apache), (3, apache.split("APPENDIX")[0]),
+            (4, '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file'),
+            (5, "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n" + min(full["GPL-3.0-only"], key=len))]
+    found = licences.find_licences(table(spark, rows)).where("whole_text OR doc_id = 4").collect()
+    assert sorted((r.doc_id, r.license_id, r.whole_text) for r in found) == [
+        (1, "MIT", True), (2, "Apache-2.0", True), (3, "Apache-2.0", True), (4, "Apache-2.0", False), (5, "GPL-3.0-only", True)]
+    assert {"GPL-2.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= set(full)
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"s{i}" for i in range(10)]
     before, after = sharding.fill_table(names, 1009), sharding.fill_table(names[:-1], 1009)
