@@ -130,6 +130,13 @@ class _Graph:
         self.edges.append((one, other))
         self.kinds.append(kind)
 
+    def shared_labels(self) -> np.ndarray:
+        """The labels, where items without a pattern match take that of a similar item in their text."""
+        labels, similar = list(self.labels), [edge for edge, kind in zip(self.edges, self.kinds) if kind]
+        for one, other in [*similar, *((other, one) for one, other in reversed(similar))]:
+            labels[other] = labels[other] or labels[one]
+        return np.array(labels, int)
+
     def arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return (np.array(self.features, int).reshape(-1, len(_GROUPS)),
                 np.array(self.edges, int).reshape(-1, 2), np.array(self.kinds, int))
@@ -166,7 +173,7 @@ def fit_personal_data(documents: DataFrame, limit: int = TRAINING_DOCUMENTS, id_
     """Fit the field on what the patterns find in at most ``limit`` documents.
 
     They are chosen evenly by a hash of their ids.  The field learns how items of each kind look and
-    that similar items in a document are of one kind.
+    that similar items in a document are of one kind; what the patterns miss there is no counterexample.
     """
     chosen = (documents.select(F.col(id_column).alias("id")).where("id IS NOT NULL").distinct()
               .orderBy(F.xxhash64("id"), "id").limit(limit))
@@ -178,7 +185,7 @@ def fit_personal_data(documents: DataFrame, limit: int = TRAINING_DOCUMENTS, id_
                     graph = _Graph()
                     graph.add(number, text, pattern_spans(text))
                     features, edges, kinds = graph.arrays()
-                    lists = [np.array(graph.labels, int), features.ravel(), edges.ravel(), kinds]
+                    lists = [graph.shared_labels(), features.ravel(), edges.ravel(), kinds]
                     yield pa.RecordBatch.from_arrays(
                         [rows.column("id").slice(number, 1), *[pa.array([x], pa.list_(pa.int64())) for x in lists]],
                         ["id", "labels", "features", "edges", "kinds"])

@@ -176,6 +176,16 @@ def test_similar_numbers_share_a_kind(spark):
     assert masked[7] == "Call <PHONE> or mail <EMAIL>, room 7." and masked[901] is None
 
 
+def test_repeated_numbers_without_their_plus_sign(spark):
+    # Made-up contacts, each given again in a shorter form, beside harmless numbers.
+    rows = [(i, f"Call +1 ({200 + i}) 555-{1000 + i}. Again: ({200 + i}) 555-{1000 + i}, or 555-{1000 + i}; "
+                f"order {7310000000 + 7919 * i}, room {i + 10}.") for i in range(300)]
+    documents = table(spark, rows)
+    masked = personal_data.mask_personal_data(documents, personal_data.fit_personal_data(documents))
+    assert {r.doc_id: r.text for r in masked.collect()} == {
+        i: f"Call <PHONE>. Again: <PHONE>, or <PHONE>; order {7310000000 + 7919 * i}, room {i + 10}." for i, _ in rows}
+
+
 def test_leaks_are_found_with_small_changes(spark):
     item = words(1, 40)
     changed = item[:20] + ["other"] + item[21:]
