@@ -68,5 +68,5 @@ def write_shards(rows: DataFrame, key_column: str, path: str, shards: Sequence[s
 
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
-    """The shard of every document, placed by its id."""
-    return assign_shards(read_table(spark, tables, "documents").select("doc_id"), "doc_id")
+    """All documents with their shard, placed by their ids."""
+    return assign_shards(read_table(spark, tables, "documents"), "doc_id")

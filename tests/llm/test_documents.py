@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from cellgauge.llm import (byte_pairs, decontamination, labelled, language_model, licences, near_duplicates,
                            partial_matching, personal_data, quality, sharding, toxicity)
+from cellgauge.sources.tables import read_table
 
 SCHEMA = "doc_id long, text string, score double, id string, component long"
 
@@ -234,6 +235,13 @@ def test_shards_are_even_and_stable(spark):
         sharding.fill_table(names, 1000)
 
 
+def test_sharded_documents_are_whole(spark, sf0001):
+    documents = read_table(spark, sf0001, "documents")
+    placed = sharding.document_shards(spark, sf0001)
+    assert placed.columns == [*documents.columns, "shard"]
+    assert placed.drop("shard").exceptAll(documents).count() == 0 and placed.count() == documents.count()
+
+
 def test_trees_learn_from_statistics(spark):
     rows = [(i, " | ".join(words(i, 30)) if i % 2 else " ".join(words(i, 30))) for i in range(200)]
     labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(150)], "doc_id long, quality int")
