@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,3 +24,10 @@ def cut(data: DataFrame) -> DataFrame:
     """Compute ``data`` once and keep it in the shared folder."""
     shared_folder(data.sparkSession)
     return data.checkpoint()
+
+
+def store(data: DataFrame) -> DataFrame:
+    """Like ``cut``, but kept as compressed columns, which takes less room for long arrays."""
+    folder = f"{shared_folder(data.sparkSession)}/stored-{uuid4().hex}"
+    data.write.option("compression", "zstd").parquet(folder)
+    return data.sparkSession.read.schema(data.schema).parquet(folder)
