@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellgauge.plans import coverage, exports, lookups, quality, timeline
+from cellgauge.plans import coverage, exports, lookups, quality, timeline, towers
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "coverage_report": coverage.coverage_report,
@@ -54,6 +54,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "parse_lookup_requests": lookups.parse_lookup_requests,
     "serve_lookup_requests": lookups.serve_lookup_requests,
     "lookup_volume_by_hour": lookups.lookup_volume_by_hour,
+    "lookup_page_views": lookups.lookup_page_views,
+    "nearest_towers": towers.nearest_towers,
+    "tower_history": towers.tower_history,
+    "tower_moves": towers.tower_moves,
     "export_date_parts": exports.export_date_parts,
     "export_file_inventory": exports.export_file_inventory,
     "validate_export_lines": exports.validate_export_lines,

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellgauge import sql_fragments as Q
-from cellgauge.operators import lookups
+from cellgauge.operators import lookups, page_views
 from cellgauge.operators.clean import served_state
 from cellgauge.sources import tables
 
@@ -30,6 +30,12 @@ def lookup_volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.volume_by_hour(parse_lookup_requests(spark, tables_dir))
 
 
+def lookup_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page views of the request log with the grade that each radio showed."""
+    towers = served_state(tables.snapshot(spark, tables_dir), tables.diffs(spark, tables_dir))
+    return page_views.graded_page_views(parse_lookup_requests(spark, tables_dir), towers)
+
+
 _NUM = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 _FITS = r"^[+-]?0*[0-9]{1,3}(\.[0-9]{1,6}0*)?$"
 
@@ -72,3 +78,15 @@ SELECT date_trunc('hour', requested_at) AS hour, COUNT(*) AS n_requests,
        COUNT(DISTINCT CASE WHEN reason = 'ok' THEN (lon, lat) END) AS n_points
 FROM p GROUP BY 1
 """
+
+LOOKUP_PAGE_VIEWS_SQL = f"""
+WITH v AS (SELECT * FROM ({PARSE_LOOKUP_REQUESTS_SQL}) JOIN (
+             SELECT request_id, grade FROM ({SERVE_LOOKUP_REQUESTS_SQL})) USING (request_id)),
+b AS (SELECT *, LAG(requested_at) OVER w AS before FROM v WINDOW w AS (PARTITION BY lon, lat ORDER BY requested_at)),
+s AS (SELECT *, SUM(CASE WHEN before IS NULL OR requested_at > before + INTERVAL 2 SECONDS THEN 1 ELSE 0 END)
+             OVER (PARTITION BY lon, lat ORDER BY requested_at) AS view FROM b)
+SELECT lon, lat, MIN(requested_at) AS started_at, COUNT(*) AS n_requests,
+       MAX(CASE WHEN radio = 'GSM' THEN grade END) AS GSM, MAX(CASE WHEN radio = 'UMTS' THEN grade END) AS UMTS,
+       MAX(CASE WHEN radio = 'CDMA' THEN grade END) AS CDMA, MAX(CASE WHEN radio = 'LTE' THEN grade END) AS LTE
+FROM s GROUP BY lon, lat, view
+"""

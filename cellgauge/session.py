@@ -6,7 +6,9 @@ must name storage that every executor and the Spark driver share.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew
 # splitting, and no web UI.  The smaller minimum partition size lets adaptive
@@ -34,3 +36,24 @@ def build_session(app_name: str = "cellgauge", master: str | None = None,
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results that the executors and the Spark driver share.
+
+    It is ``spark.checkpoint.dir``.  A session on one machine that names none gets a new temporary
+    folder; on a cluster, executors couldn't read one, so an error is raised.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder is None and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def cut(data: DataFrame) -> DataFrame:
+    """Compute ``data`` once and keep it in the shared folder, where it outlives lost executors."""
+    shared_folder(data.sparkSession)
+    return data.checkpoint()

@@ -55,3 +55,17 @@ def assert_same_rows(df, con, sql: str) -> None:
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"missing e.g. {list(missing)[:3]}, extra e.g. {list(extra)[:3]}")
+
+
+def assert_close_rows(df, con, sql: str, keys: int, tolerance: float = 1e-3) -> None:
+    """Assert both sides hold one row for each value of the first ``keys`` columns, equal in the others
+    but for small differences of doubles."""
+    sides = []
+    for rows in (df.collect(), con.execute(sql).fetchall()):
+        sides.append({tuple(map(_norm, row[:keys])): tuple(row[keys:]) for row in rows})
+        assert len(sides[-1]) == len(rows)
+    got, want = sides
+    assert got.keys() == want.keys()
+    for key, row in got.items():
+        for a, b in zip(row, want[key]):
+            assert abs(a - b) <= tolerance if isinstance(a, float) and b is not None else a == b, (key, row, want[key])
