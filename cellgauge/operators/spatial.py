@@ -2,202 +2,156 @@
 
 A point (x, y) matches a tower when x-1 <= lon <= x+1 and y-1 <= lat <= y+1,
 edges included, with the edges computed exactly in decimal.  Spark plans a bare
-range condition as a nested-loop join, so the join runs on a grid instead:
-
-* every finite tower falls in one one-degree cell ``(floor(lon), floor(lat))``;
-* a point's box spans at most 3 x 3 cells, so the point is exploded over them;
-* the two sides meet in an equi-join on the cell, and the exact box test then
-  runs on the candidate pairs.
-
-A tower sits in exactly one cell, so each pair is found once and nothing needs
-deduplicating.  Crowded places are kept cheap by aggregating instead of
-comparing tower by tower wherever the geometry allows:
-
-* towers are collapsed per exact (radio, lon, lat) with their count and range
-  total, so exact copies (possibly a large share of an export) become one row
-  before the shuffle; repeated points are looked up once;
-* a cell lying wholly inside a box contributes its per-cell totals;
-* a dense cell (more than ``DENSE_CELL_POSITIONS`` tower positions) cut by a
-  box edge is divided into a 64 x 64 fine grid with two-dimensional prefix
-  sums: the fine cells wholly inside the box cost at most four lookups, and
-  only the one or two fine strips that the box edges pass through are
-  compared tower by tower.  The fine grid has a fixed cost, so it is used
-  only when the tower-by-tower work it replaces is large
-  (``FINE_GRID_MIN_WORK``);
-* only sparse cells cut by a box edge are joined tower by tower in full.
-
-The point side is small next to the towers and is normally broadcast (Spark
-checks its size at planning and again, with adaptive execution, at run time);
-when it is not, adaptive execution splits oversized cell partitions of the
-shuffle join.
+range condition as a nested-loop join, so the joins here are equi-joins on cells.
+
+Counts and range totals (:func:`box_totals`, :func:`box_sums`) don't compare
+towers one by one.  Along each axis, a degree is divided into 8 and into 64
+parts, and towers are added up for every pair of part sizes.  A box is cut into
+the fewest such parts, about sixteen along each axis, and takes their totals.
+Only in the outermost 1/64 degree, which the box covers in part, are its towers
+tested singly.  So one join answers sparse and crowded places alike, and towers
+are read once: each adds to its nine parts and to the two strips in which a box
+edge could meet it, and copies collapse before the shuffle.
+
+Pairs of points and towers (:func:`box_pairs`) meet on one-degree cells.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.functions.coverage import box_edge
 from cellgauge.functions.towers import is_finite, is_served
 from cellgauge.schema import BOX_HALF_WIDTH, SERVED_RADIOS
 
-# Grid cells are one degree square, the box half-width, so that a box covers
-# at most three cells along each axis.
+# Parts per degree, each 8 times the one before.  Powers of two keep the part of
+# a coordinate exact.
+SIDES = (1, 8, 64)
+FINEST = SIDES[-1]
+# Stands for the side along which towers are tested singly.
+SINGLY = 0
 
-# Fine cells per grid cell along each axis.  A power of two, so the fine index
-# of a coordinate (floor(lon * FINE) - FINE * floor(lon)) is computed exactly.
-FINE = 64
+_PLACE = ["side_x", "at_x", "side_y", "at_y"]
 
-# Cells with more tower positions than this use the fine grid where a box cuts
-# them; sparser cells are compared tower by tower.
-DENSE_CELL_POSITIONS = 20_000
 
-# Tower-by-tower comparisons (largest touched cell x distinct points) below
-# which the fine grid is not worth its fixed cost: measured on local[8], one
-# crowded cell of 1.2 million positions took 22 s tower by tower and 12 s on
-# the fine grid with 3,000 points, but 7 s against 12 s with 300 points.
-FINE_GRID_MIN_WORK = 1_000_000_000
-
-# Most distinct touched cells for which towers are first narrowed to those
-# cells with a broadcast semi-join (16 bytes a cell, so at most a few MB).
-MAX_NARROWING_CELLS = 200_000
-
-# Towers farther than this from the origin, in degrees, lie beyond every box
-# around a decimal(9,6) point (which reaches at most 1,001 degrees).
-REACH_LIMIT = 10_000.0
-
-
-def _distinct_points(points: DataFrame, x: str, y: str) -> DataFrame:
-    return points.select(x, y).where(F.col(x).isNotNull() & F.col(y).isNotNull()).distinct()
-
-
-def point_boxes(points: DataFrame, x: str = "x", y: str = "y",
-                half: int = BOX_HALF_WIDTH) -> DataFrame:
-    """Points with their box edges, one row per grid cell the box touches.
-
-    Points with a NULL coordinate match nothing and are dropped here.
-    """
-    boxed = (
+def _with_edges(points: DataFrame, x: str, y: str, half: int) -> DataFrame:
+    """Points with their box edges; those with a NULL coordinate match nothing and are dropped."""
+    return (
         points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
         .withColumn("lon_min", box_edge(x, -half))
         .withColumn("lon_max", box_edge(x, half))
         .withColumn("lat_min", box_edge(y, -half))
         .withColumn("lat_max", box_edge(y, half))
     )
+
+
+def point_boxes(points: DataFrame, x: str = "x", y: str = "y",
+                half: int = BOX_HALF_WIDTH) -> DataFrame:
+    """Points with their box edges, one row per one-degree cell the box touches."""
     return (
-        boxed.withColumn("cx", F.explode(F.sequence(F.floor("lon_min"), F.floor("lon_max"))))
+        _with_edges(points, x, y, half)
+        .withColumn("cx", F.explode(F.sequence(F.floor("lon_min"), F.floor("lon_max"))))
         .withColumn("cy", F.explode(F.sequence(F.floor("lat_min"), F.floor("lat_max"))))
     )
 
 
-def _served_rows(towers: DataFrame, touched: DataFrame | None) -> DataFrame:
-    """Served tower rows within reach and with a range, with their cell,
-    optionally narrowed to the touched cells by a broadcast semi-join.
+def _part(side: int, at: Column) -> Column:
+    return F.struct(F.lit(side).alias("side"), at.cast("long").alias("at"))
 
-    A row without a range could neither be counted nor averaged consistently;
-    cleaning drops such rows anyway.
-    """
-    served = (
-        towers.where(is_served() & is_finite("lon") & is_finite("lat") & F.col("range").isNotNull()
-                     & (F.abs("lon") <= F.lit(REACH_LIMIT)) & (F.abs("lat") <= F.lit(REACH_LIMIT)))
-        .withColumn("cx", F.floor("lon"))
-        .withColumn("cy", F.floor("lat"))
-    )
-    if touched is not None:
-        served = served.join(F.broadcast(touched), ["cx", "cy"], "left_semi")
-    return served
 
+def _run(side: int, first: Column, end: Column) -> Column:
+    """The parts of a size from ``first`` up to ``end``, which is not included."""
+    return F.when(first < end, F.transform(F.sequence(first, end - 1), lambda at: _part(side, at))).otherwise(
+        F.array().cast("array<struct<side: int, at: bigint>>"))
 
-def _collapse(served: DataFrame, by: list[str] | None) -> DataFrame:
-    fine = F.lit(float(FINE))
-    return (
-        served.groupBy("radio", "lon", "lat", "cx", "cy", *(by or []))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("range").alias("total"))
-        .withColumn("fi", (F.floor(F.col("lon") * fine) - F.col("cx") * FINE).cast("int"))
-        .withColumn("fj", (F.floor(F.col("lat") * fine) - F.col("cy") * FINE).cast("int"))
-    )
 
+def _whole_parts(low: str, high: str) -> Column:
+    """The fewest parts that fill an interval of two degrees or more, up to its partly covered ends."""
+    first, end = F.ceil(F.col(low) * FINEST), F.floor(F.col(high) * FINEST)
+    runs = []
+    for side in reversed(SIDES[1:]):
+        # The first and last boundaries of larger parts, counted in these.
+        inner_first, inner_end = F.shiftright(first + 7, 3), F.shiftright(end, 3)
+        runs += [_run(side, first, inner_first * 8), _run(side, inner_end * 8, end)]
+        first, end = inner_first, inner_end
+    return F.concat(*runs, _run(SIDES[0], first, end))
 
-def tower_cells(towers: DataFrame, by: list[str] | None = None,
-                touched: DataFrame | None = None) -> DataFrame:
-    """Served towers with finite coordinates, collapsed per exact position.
 
-    Output: radio, lon, lat, cx, cy, the ``by`` columns, n (rows at that
-    position), total (their range sum), and fi, fj (fine indices within the
-    cell).  Infinite or NaN coordinates never fall in a finite box.  With
-    ``touched`` (distinct cx, cy), towers outside those cells are dropped
-    before the collapse.
-    """
-    return _collapse(_served_rows(towers, touched), by)
+def _ends(low: str, high: str) -> Column:
+    """The finest parts that an interval covers in part, or whose first place is its end."""
+    first, last = F.floor(F.col(low) * FINEST), F.floor(F.col(high) * FINEST)
+    return F.when(first == F.col(low) * FINEST, F.array(last)).otherwise(F.array(first, last))
 
 
-def fine_grid_pays(rows: DataFrame, boxes: DataFrame, x: str, y: str) -> bool:
-    """Whether the fine-grid branch is worth including for these towers and
-    boxes: some touched cell may hold more than ``DENSE_CELL_POSITIONS``
-    positions, and comparing its towers with every point one by one would
-    exceed ``FINE_GRID_MIN_WORK`` comparisons.
+def _box_places(boxes: DataFrame) -> DataFrame:
+    """The places whose towers a box takes: whole parts, and the strips along its edges."""
+    def pairs(xs: Column, ys: Column) -> Column:
+        return F.flatten(F.transform(xs, lambda a: F.transform(ys, lambda b: F.struct(
+            a["side"].alias("side_x"), a["at"].alias("at_x"), b["side"].alias("side_y"), b["at"].alias("at_y")))))
 
-    ``rows`` (towers or collapsed cells, with cx, cy) are counted per cell
-    with map-side partial aggregation, so only one row per cell and task
-    crosses the shuffle; positions never outnumber rows, so a False answer
-    never misses a dense cell that matters.  The answer only chooses a plan:
-    both branches give the same rows.
-    """
-    largest = rows.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("rows")).agg(F.max("rows")).first()[0]
-    if not largest or largest <= DENSE_CELL_POSITIONS:
-        return False
-    points = boxes.select(x, y).distinct().count()
-    return largest * points >= FINE_GRID_MIN_WORK
+    def strips(ends: Column) -> Column:
+        return F.transform(ends, lambda at: _part(FINEST, at))
 
+    def degrees(low: str, high: str) -> Column:
+        return F.transform(F.sequence(F.floor(low), F.floor(high)), lambda at: _part(SINGLY, at))
 
-def touched_cells(boxes: DataFrame) -> DataFrame | None:
-    """The distinct cells the boxes touch, when few enough to broadcast.
+    places = F.concat(
+        pairs(_whole_parts("lon_min", "lon_max"), _whole_parts("lat_min", "lat_max")),
+        pairs(strips(_ends("lon_min", "lon_max")), degrees("lat_min", "lat_max")),
+        pairs(degrees("lon_min", "lon_max"), strips(_ends("lat_min", "lat_max"))))
+    return boxes.withColumn("place", F.explode(places)).select("*", "place.*").drop("place").withColumn("cx", _degree())
 
-    Counting them is a small job over the points; beyond the limit no
-    narrowing is done (the result is the same, only the work differs).
-    """
-    cells = boxes.select("cx", "cy").distinct()
-    return cells if cells.count() <= MAX_NARROWING_CELLS else None
 
+def _degree() -> Column:
+    """The degree of longitude in which a place lies."""
+    return F.floor(F.col("at_x") / F.greatest(F.col("side_x"), F.lit(1)))
 
-def _in_box() -> F.Column:
-    return (
-        F.col("lon").between(F.col("lon_min"), F.col("lon_max"))
-        & F.col("lat").between(F.col("lat_min"), F.col("lat_max"))
-    )
 
+def tower_totals(towers: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Served towers with finite coordinates and a range, added up for every place that a box may take.
 
-def _cell_inside_box() -> F.Column:
-    """True when the whole cell [cx, cx+1) x [cy, cy+1) lies inside the box."""
-    cx, cy = F.col("cx").cast("double"), F.col("cy").cast("double")
+    Output: radio, the ``by`` columns, the place (side_x, at_x, side_y, at_y), cx (its degree of
+    longitude), n and total (of the ranges).  Places along a box edge keep lon and lat, which are NULL
+    for whole parts.
+    """
+    def parts(coordinate: str) -> list[Column]:
+        return [_part(side, F.floor(F.col(coordinate) * side)) for side in SIDES]
+
+    def place(a: Column, b: Column, singly: bool) -> Column:
+        lon, lat = (F.col(name) if singly else F.lit(None).cast("double") for name in ("lon", "lat"))
+        return F.struct(a["side"].alias("side_x"), a["at"].alias("at_x"), b["side"].alias("side_y"), b["at"].alias("at_y"),
+                        lon.alias("lon"), lat.alias("lat"))
+
+    xs, ys = parts("lon"), parts("lat")
+    places = [place(a, b, False) for a in xs for b in ys]
+    places += [place(xs[-1], _part(SINGLY, F.floor("lat")), True), place(_part(SINGLY, F.floor("lon")), ys[-1], True)]
+    keys = ["radio", *(by or []), *_PLACE, "lon", "lat"]
     return (
-        (F.col("lon_min") <= cx) & (cx + F.lit(1.0) <= F.col("lon_max"))
-        & (F.col("lat_min") <= cy) & (cy + F.lit(1.0) <= F.col("lat_max"))
+        towers.where(is_served() & is_finite("lon") & is_finite("lat") & F.col("range").isNotNull())
+        .select("radio", *(by or []), "range", F.explode(F.array(*places)).alias("place"))
+        .select("radio", *(by or []), "range", "place.*")
+        .groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum("range").alias("total"))
+        .withColumn("cx", _degree())
     )
 
 
-def prepared_boxes(points: DataFrame, x: str = "x", y: str = "y",
-                   half: int = BOX_HALF_WIDTH) -> DataFrame:
-    """The boxes of the distinct points, one row per touched cell, computed
-    once for the several branches that read them.
-
-    The rows are written to the session's checkpoint folder (a reliable
-    checkpoint that survives lost executors) when one is set; otherwise each
-    branch recomputes them.
-    """
-    boxes = point_boxes(_distinct_points(points, x, y), x, y, half)
-    if boxes.sparkSession.sparkContext.getCheckpointDir():
-        return boxes.checkpoint(eager=True)
-    return boxes
+def _in_box() -> Column:
+    return (
+        F.col("lon").between(F.col("lon_min"), F.col("lon_max"))
+        & F.col("lat").between(F.col("lat_min"), F.col("lat_max"))
+    )
 
 
-def _wide_totals(pairs: DataFrame, x: str, y: str) -> DataFrame:
-    aggs = []
-    for radio in SERVED_RADIOS:
-        hit = F.col("radio") == F.lit(radio)
-        aggs.append(F.sum(F.when(hit, F.col("n")).otherwise(F.lit(0))).alias(f"n_{radio}"))
-        aggs.append(F.sum(F.when(hit, F.col("total")).otherwise(F.lit(0))).alias(f"total_{radio}"))
-    return pairs.groupBy(x, y).agg(*aggs)
+def _contributions(points: DataFrame, totals: DataFrame, x: str, y: str, by: list[str], half: int) -> DataFrame:
+    """Rows (x, y, radio, ``by``, n, total) whose sums are the box totals of the distinct points."""
+    boxes = _box_places(_with_edges(points.select(x, y).distinct(), x, y, half))
+    # A tower in the strips along both axes counts for the first one only.
+    column = F.floor(F.col("lon") * FINEST)
+    in_column = F.array_contains(_ends("lon_min", "lon_max"), column)
+    singly = _in_box() & ((F.col("side_y") == SINGLY) | ~in_column)
+    return (boxes.join(totals, ["cx", *_PLACE]).where(F.col("lon").isNull() | singly)
+            .select(x, y, "radio", *by, "n", "total"))
 
 
 def box_totals(points: DataFrame, towers: DataFrame, x: str = "x", y: str = "y",
@@ -209,156 +163,22 @@ def box_totals(points: DataFrame, towers: DataFrame, x: str = "x", y: str = "y",
     Output: x, y, then n_<RADIO> and total_<RADIO> for each served radio.
     Points whose box holds no served tower do not appear.
     """
-    boxes = prepared_boxes(points, x, y, half)
-    rows = _served_rows(towers, touched_cells(boxes))
-    fine = fine_grid_pays(rows, boxes, x, y)
-    return _wide_totals(box_contributions(boxes, _collapse(rows, None), x, y, [], fine), x, y)
-
-
-def box_totals_from_cells(points: DataFrame, cells: DataFrame, x: str = "x", y: str = "y",
-                          half: int = BOX_HALF_WIDTH) -> DataFrame:
-    """:func:`box_totals` against towers already collapsed by :func:`tower_cells`.
-
-    Long-running jobs collapse the towers once and store the cells partitioned
-    by ``cx``; joining a few points against that table then reads only the
-    longitude folders the points touch (dynamic partition pruning).
-    """
-    boxes = prepared_boxes(points, x, y, half)
-    fine = fine_grid_pays(cells, boxes, x, y)
-    return _wide_totals(box_contributions(boxes, cells, x, y, [], fine), x, y)
-
-
-def _fine_ranges() -> list[F.Column]:
-    """For a box row and a cell: the fine cells wholly inside the box
-    ([ia, ib] x [ja, jb], possibly empty) and those it touches at all
-    ([i_lo, i_hi] x [j_lo, j_hi]).  Exact: coordinates are scaled by a
-    power of two."""
-    fine = F.lit(float(FINE))
-    bx, by_ = F.col("cx") * FINE, F.col("cy") * FINE
-    x0, x1 = F.col("lon_min") * fine, F.col("lon_max") * fine
-    y0, y1 = F.col("lat_min") * fine, F.col("lat_max") * fine
-    top = F.lit(FINE - 1)
-    zero = F.lit(0)
-    return [
-        F.greatest(zero, F.ceil(x0) - bx).cast("int").alias("ia"),
-        F.least(top, F.floor(x1) - bx - 1).cast("int").alias("ib"),
-        F.greatest(zero, F.ceil(y0) - by_).cast("int").alias("ja"),
-        F.least(top, F.floor(y1) - by_ - 1).cast("int").alias("jb"),
-        F.greatest(zero, F.floor(x0) - bx).cast("int").alias("i_lo"),
-        F.least(top, F.floor(x1) - bx).cast("int").alias("i_hi"),
-        F.greatest(zero, F.floor(y0) - by_).cast("int").alias("j_lo"),
-        F.least(top, F.floor(y1) - by_).cast("int").alias("j_hi"),
-    ]
-
-
-def _prefix_sums(cells: DataFrame, dense: DataFrame, by: list[str]) -> DataFrame:
-    """Two-dimensional prefix sums of n and total over the fine grid of each
-    dense cell: one row per (radio, cx, cy, by, fi, fj), 64 x 64 per cell.
-
-    Each running sum is a window over one row or one column of a cell's fine
-    grid, so no window partition exceeds 64 rows.
-    """
-    keys = ["radio", "cx", "cy", *by]
-    fine = (
-        cells.join(dense, ["cx", "cy"], "left_semi")
-        .groupBy(*keys, "fi", "fj").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    )
-    grid = (
-        fine.select(*keys).distinct()
-        .withColumn("fi", F.explode(F.sequence(F.lit(0), F.lit(FINE - 1))))
-        .withColumn("fj", F.explode(F.sequence(F.lit(0), F.lit(FINE - 1))))
-    )
-    # Null-safe equality: an extra key such as the export date is NULL for
-    # snapshot rows.
-    g, f = grid.alias("g"), fine.alias("f")
-    match = [F.col(f"g.{k}").eqNullSafe(F.col(f"f.{k}")) for k in [*keys, "fi", "fj"]]
-    full = g.join(f, match, "left").select(
-        *[F.col(f"g.{k}") for k in [*keys, "fi", "fj"]],
-        F.coalesce(F.col("f.n"), F.lit(0)).alias("n"), F.coalesce(F.col("f.total"), F.lit(0)).alias("total"))
-    along_i = Window.partitionBy(*keys, "fj").orderBy("fi").rowsBetween(Window.unboundedPreceding, 0)
-    along_j = Window.partitionBy(*keys, "fi").orderBy("fj").rowsBetween(Window.unboundedPreceding, 0)
-    rows = full.withColumn("rn", F.sum("n").over(along_i)).withColumn("rt", F.sum("total").over(along_i))
-    return rows.select(*keys, "fi", "fj", F.sum("rn").over(along_j).alias("n"),
-                       F.sum("rt").over(along_j).alias("total"))
-
-
-def _dense_contributions(boxes: DataFrame, cells: DataFrame, dense: DataFrame,
-                         x: str, y: str, by: list[str]) -> DataFrame:
-    """Contributions of dense cells cut by a box edge: prefix-sum lookups for
-    the fine cells wholly inside, exact tests for the edge strips."""
-    ranged = boxes.select(x, y, "cx", "cy", "lon_min", "lon_max", "lat_min", "lat_max", *_fine_ranges())
-    out = [x, y, "radio", *by, "n", "total"]
-
-    corners = F.filter(
-        F.array(
-            F.struct(F.col("ib").alias("i"), F.col("jb").alias("j"), F.lit(1).alias("sign")),
-            F.struct((F.col("ia") - 1).alias("i"), F.col("jb").alias("j"), F.lit(-1).alias("sign")),
-            F.struct(F.col("ib").alias("i"), (F.col("ja") - 1).alias("j"), F.lit(-1).alias("sign")),
-            F.struct((F.col("ia") - 1).alias("i"), (F.col("ja") - 1).alias("j"), F.lit(1).alias("sign")),
-        ),
-        lambda c: (c["i"] >= 0) & (c["j"] >= 0),
-    )
-    lookups = (
-        ranged.where((F.col("ia") <= F.col("ib")) & (F.col("ja") <= F.col("jb")))
-        .select(x, y, "cx", "cy", F.explode(corners).alias("c"))
-        .select(x, y, "cx", "cy", F.col("c.i").alias("fi"), F.col("c.j").alias("fj"),
-                F.col("c.sign").alias("sign"))
-    )
-    prefix = _prefix_sums(cells, dense, by)
-    inner = (
-        lookups.join(prefix, ["cx", "cy", "fi", "fj"])
-        .select(x, y, "radio", *by, (F.col("n") * F.col("sign")).alias("n"),
-                (F.col("total") * F.col("sign")).alias("total"))
-    )
-
-    def edge_values(lo: str, hi: str, a: str, b: str) -> F.Column:
-        ends = F.array_distinct(F.array(F.col(lo), F.col(hi)))
-        return F.filter(ends, lambda v: (v < F.col(a)) | (v > F.col(b)))
-
-    dense_towers = cells.join(dense, ["cx", "cy"], "left_semi")
-    across = (
-        ranged.withColumn("fi", F.explode(edge_values("i_lo", "i_hi", "ia", "ib")))
-        .join(dense_towers, ["cx", "cy", "fi"]).where(_in_box()).select(*out)
-    )
-    along = (
-        ranged.withColumn("fj", F.explode(edge_values("j_lo", "j_hi", "ja", "jb")))
-        .join(dense_towers, ["cx", "cy", "fj"])
-        .where(_in_box() & F.col("fi").between(F.col("ia"), F.col("ib")))
-        .select(*out)
-    )
-    return inner.unionByName(across).unionByName(along)
+    return box_totals_from_places(points, tower_totals(towers), x, y, half)
 
 
-def box_contributions(boxes: DataFrame, cells: DataFrame, x: str, y: str, by: list[str],
-                      use_fine_grid: bool = True, dense_positions: int | None = None) -> DataFrame:
-    """Per distinct point of ``boxes`` (from :func:`point_boxes`), partial
-    (radio, ``by``, n, total) contributions whose sums are the box totals.
+def box_totals_from_places(points: DataFrame, totals: DataFrame, x: str = "x", y: str = "y",
+                           half: int = BOX_HALF_WIDTH) -> DataFrame:
+    """:func:`box_totals` against towers already added up by :func:`tower_totals`.
 
-    Cells wholly inside a box contribute their per-cell totals; dense cells
-    cut by an edge use the fine grid; sparse cells cut by an edge are joined
-    tower by tower with the exact box test.  ``use_fine_grid`` False leaves
-    the fine-grid branch out of the plan (when no cell can be dense).
+    Long-running jobs store these totals partitioned by ``cx``; joining a few points against that
+    table then reads only the longitudes that the points touch (dynamic partition pruning).
     """
-    limit = DENSE_CELL_POSITIONS if dense_positions is None else dense_positions
-    boxes = boxes.withColumn("inside", _cell_inside_box())
-    out = [x, y, "radio", *by, "n", "total"]
-    per_cell = cells.groupBy("radio", "cx", "cy", *by).agg(
-        F.sum("n").alias("n"), F.sum("total").alias("total"))
-    whole = boxes.where(F.col("inside")).join(per_cell, ["cx", "cy"]).select(*out)
-
-    dense = (
-        cells.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("positions"))
-        .where(F.col("positions") > F.lit(limit)).select("cx", "cy")
-    )
-    cut = boxes.where(~F.col("inside"))
-    if not use_fine_grid:
-        edge = cut.join(cells, ["cx", "cy"]).where(_in_box()).select(*out)
-        return whole.unionByName(edge)
-    sparse_cut = cut.join(dense, ["cx", "cy"], "left_anti")
-    dense_cut = cut.join(dense, ["cx", "cy"], "left_semi")
-    edge = sparse_cut.join(cells, ["cx", "cy"]).where(_in_box()).select(*out)
-    fine = _dense_contributions(dense_cut, cells, dense, x, y, by)
-    return whole.unionByName(edge).unionByName(fine)
+    sums = []
+    for radio in SERVED_RADIOS:
+        hit = F.col("radio") == F.lit(radio)
+        sums.append(F.sum(F.when(hit, F.col("n")).otherwise(F.lit(0))).alias(f"n_{radio}"))
+        sums.append(F.sum(F.when(hit, F.col("total")).otherwise(F.lit(0))).alias(f"total_{radio}"))
+    return _contributions(points, totals, x, y, [], half).groupBy(x, y).agg(*sums)
 
 
 def box_sums(points: DataFrame, towers: DataFrame, x: str = "x", y: str = "y",
@@ -369,14 +189,8 @@ def box_sums(points: DataFrame, towers: DataFrame, x: str = "x", y: str = "y",
     Only combinations with at least one tower appear.
     """
     by = by or []
-    boxes = prepared_boxes(points, x, y, half)
-    rows = _served_rows(towers, touched_cells(boxes))
-    pairs = box_contributions(boxes, _collapse(rows, by), x, y, by, fine_grid_pays(rows, boxes, x, y))
-    return (
-        pairs.groupBy(x, y, "radio", *by)
-        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-        .where(F.col("n") > 0)
-    )
+    return (_contributions(points, tower_totals(towers, by), x, y, by, half)
+            .groupBy(x, y, "radio", *by).agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
 
 
 def box_pairs(points: DataFrame, towers: DataFrame, x: str = "x", y: str = "y",
