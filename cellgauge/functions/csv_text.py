@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from cellgauge.schema import DOUBLE_COLUMNS, INTEGER_COLUMNS, RAW_COLUMNS
 
 NULL_TOKEN = "null"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Special double tokens and their values.
 DOUBLE_TOKENS = {"NaN": float("nan"), "Inf": float("inf"), "-Inf": float("-inf")}
 # A comma with an even number of double quotes after it lies outside quotes.
@@ -25,7 +25,7 @@ FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 def without_cr(line: Column) -> Column:
     """The line without one final carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def is_blank(line: Column) -> Column:

@@ -11,13 +11,13 @@
   one-row-per-tower state, built from the exports or advanced by one date.
 * :func:`land_raw_exports` - exports kept as text, partitioned by date.
 
-Every store write replaces whole partitions (a snapshot, a date, a radio
-within a date), so rerunning any load leaves the store unchanged.
+Every store write replaces a whole snapshot or whole dates, so rerunning any load
+leaves the store unchanged.
 """
 
 from __future__ import annotations
 
-import re
+import datetime as dt
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +28,9 @@ from cellgauge.functions.files import export_date, file_stem
 from cellgauge.operators.clean import clean_dated, clean_towers, rejected_rows
 from cellgauge.operators.state import merge_state, upsert_state
 from cellgauge.sources import exports, store
+from cellgauge.sources.dated import delivered_dates, read_folder, replace_dates
 from cellgauge.sources.serving import ServingTarget, publish
-from cellgauge.schema import RAW_COLUMNS, RAW_SCHEMA
+from cellgauge.schema import RAW_COLUMNS, RAW_SCHEMA, RAW_TEXT_SCHEMA
 
 
 def _retire_diffs(spark: SparkSession, root: str) -> None:
@@ -44,23 +45,16 @@ def quarantine_path(root: str) -> str:
     return f"{root.rstrip('/')}/quarantine"
 
 
-def _write_quarantine(raw_with_dates: DataFrame, root: str) -> None:
-    """Replace the quarantined rows of the exports present in ``raw_with_dates``."""
-    (rejected_rows(raw_with_dates).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("export_date").parquet(quarantine_path(root)))
+def write_quarantine(raw_with_dates: DataFrame, root: str, dates: set[dt.date | None]) -> None:
+    """Replace the quarantined rows of ``dates`` (None: the snapshot) with those that cleaning drops now."""
+    replace_dates(rejected_rows(raw_with_dates), quarantine_path(root), dates)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined rows: export_date, reason and the 14 raw columns."""
     schema = T.StructType([T.StructField("reason", T.StringType()), *RAW_SCHEMA.fields,
                            T.StructField("export_date", T.DateType())])
-    try:
-        df = spark.read.schema(schema).parquet(quarantine_path(root))
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        df = spark.createDataFrame([], schema)
-    return df.select("export_date", "reason", *RAW_COLUMNS)
+    return read_folder(spark, quarantine_path(root), schema).select("export_date", "reason", *RAW_COLUMNS)
 
 
 def load_snapshot(spark: SparkSession, source: str | list[str], root: str,
@@ -81,7 +75,7 @@ def load_snapshot(spark: SparkSession, source: str | list[str], root: str,
     raw = found.withColumn("export_date", F.lit(None).cast("date")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.write_towers(clean_towers(raw), store.snapshot_path(root), mode="overwrite")
-        _write_quarantine(raw, root)
+        write_quarantine(raw, root, {None})
     finally:
         raw.unpersist()
     _retire_diffs(spark, root)
@@ -103,7 +97,7 @@ def load_daily_diff(spark: SparkSession, source_dir: str, day, root: str,
     raw = exports.scan_daily_diff(spark, source_dir, day).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.write_one_date(clean_towers(raw), root, day)
-        _write_quarantine(raw, root)
+        write_quarantine(raw, root, {dt.date.fromisoformat(str(day))})
     finally:
         raw.unpersist()
     if serving is not None:
@@ -112,11 +106,13 @@ def load_daily_diff(spark: SparkSession, source_dir: str, day, root: str,
 
 def backfill_daily_diffs(spark: SparkSession, source_dir: str, root: str) -> None:
     """Load every export date found under ``source_dir`` in one job; each date
-    present replaces its earlier partitions and all other dates stay."""
-    raw = exports.scan_all_diffs(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    with a file replaces all that was stored for it, and all other dates stay."""
+    raw = exports.scan_all_diffs(spark, source_dir)
+    dates = delivered_dates(raw.inputFiles())
+    raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.write_dated_towers(clean_dated(raw), store.diffs_path(root), replace_dates=True)
-        _write_quarantine(raw, root)
+        store.write_dated_towers(clean_dated(raw), store.diffs_path(root), dates)
+        write_quarantine(raw, root, dates)
     finally:
         raw.unpersist()
 
@@ -130,16 +126,16 @@ def load_raw_export_files(spark: SparkSession, source_dir: str, root: str) -> No
     stays as it is.
     """
     rows = exports.scan_exports(spark, source_dir)
-    has_full = any(re.search(r"/cell_towers\.csv(\.gz)?$", path) for path in rows.inputFiles())
+    dates = delivered_dates(rows.inputFiles())
     rows = rows.where(F.col("export_date").isNotNull() | (F.col("file") == "cell_towers.csv")).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         full = rows.where(F.col("export_date").isNull())
         dated = rows.where(F.col("export_date").isNotNull())
-        if has_full:
+        if None in dates:
             store.write_towers(clean_towers(full), store.snapshot_path(root), mode="overwrite")
-        store.write_dated_towers(clean_dated(dated), store.diffs_path(root), replace_dates=True)
-        _write_quarantine(rows.select("export_date", *RAW_COLUMNS), root)
+        store.write_dated_towers(clean_dated(dated), store.diffs_path(root), dates - {None})
+        write_quarantine(rows.select("export_date", *RAW_COLUMNS), root, dates)
     finally:
         rows.unpersist()
 
@@ -175,16 +171,17 @@ def land_raw_exports(spark: SparkSession, source_dir: str, raw_root: str) -> Non
     """Keep every export file under ``source_dir`` with all fourteen columns as
     text, partitioned by export date (the full export under a NULL date).
 
-    Re-landing a date replaces that date's partition only.
+    Landing a date again replaces what was kept of it, also if its file has no rows any more;
+    other dates stay.
     """
     text = exports.read_export_text(spark, source_dir)
     landed = text.select(
         file_stem(F.col("path")).alias("file"), *RAW_COLUMNS, export_date(F.col("path")).alias("export_date"))
-    (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("export_date").parquet(raw_root))
+    replace_dates(landed, raw_root, delivered_dates(text.inputFiles()))
 
 
 def read_landed(spark: SparkSession, raw_root: str) -> DataFrame:
     """Landed export rows: file, export_date and the 14 raw columns as text."""
-    df = spark.read.parquet(raw_root)
-    return df.select("file", F.col("export_date").cast("date").alias("export_date"), *RAW_COLUMNS)
+    schema = T.StructType([T.StructField("file", T.StringType()), *RAW_TEXT_SCHEMA.fields,
+                           T.StructField("export_date", T.DateType())])
+    return read_folder(spark, raw_root, schema).select("file", "export_date", *RAW_COLUMNS)

@@ -7,16 +7,20 @@ the same results in plain SQL over those tables; the test suite compares them.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellgauge import sql_fragments as Q
 from cellgauge.functions.towers import is_kept
 from cellgauge.operators import approx, profile
 from cellgauge.operators.clean import (
-    clean_towers, drop_incomplete, exclude_radio, project_towers, rejected_rows, route_by_radio, served_state)
+    clean_towers, drop_incomplete, exclude_radio, project_towers, route_by_radio, served_state)
 from cellgauge.operators.impute import predict_missing_range
 from cellgauge.operators.state import upsert_state
+from cellgauge.plans.loads import read_quarantine, write_quarantine
 from cellgauge.schema import RAW_COLUMNS
+from cellgauge.session import shared_folder
 from cellgauge.sources import tables
 from cellgauge.sources.store import repartition_by_radio
 
@@ -100,9 +104,15 @@ def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.load_summary(profile.exports_of(*_both(spark, tables_dir)))
 
 
-def quarantine_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every row that cleaning drops, with all raw columns and the reason."""
-    return rejected_rows(profile.exports_of(*_both(spark, tables_dir)))
+def quarantine_rejected_rows(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write every row that cleaning drops to the quarantine beside the store at ``root``, and read it back.
+
+    ``root`` defaults to a new folder in the session's shared folder.
+    """
+    root = root or f"{shared_folder(spark)}/towers-{uuid4().hex}"
+    exported = profile.exports_of(*_both(spark, tables_dir))
+    write_quarantine(exported, root, {row[0] for row in exported.select("export_date").distinct().collect()})
+    return read_quarantine(spark, root)
 
 
 def grid_cell_density(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,9 +138,14 @@ def approx_distinct_towers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.distinct_towers(kept)
 
 
-def upsert_tower_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current row per tower, the latest version winning."""
-    return upsert_state(*_both(spark, tables_dir))
+def upsert_tower_state(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the merged state, one current row per tower, the latest version winning, and read it back.
+
+    ``path`` defaults to a new folder in the session's shared folder.
+    """
+    path = path or f"{shared_folder(spark)}/tower-state-{uuid4().hex}"
+    upsert_state(*_both(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def impute_missing_range(spark: SparkSession, tables_dir: str) -> DataFrame:

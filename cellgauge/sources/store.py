@@ -8,10 +8,10 @@ Layout under a store root::
 Snapshot and diffs are sibling folders, so each can be read (and replaced) on
 its own, and every export date is a folder that a reload replaces whole.
 
-A radio value becomes a folder name.  Values too long for one (exports carry
-junk radios thousands of characters long) are written to the NULL-radio folder
-with their full text in the column ``radio_text``; reading restores it.  As
-with any Hive-style partition, an empty radio '' reads back as NULL.
+A radio value becomes a folder name.  For values too long for one (exports carry
+junk radios thousands of characters long) the folder is named by their SHA-256
+digest, and the column ``radio_text`` holds the full text; reading restores it.
+As with any Hive-style partition, an empty radio '' reads back as NULL.
 
 Rows are range-partitioned on (radio, lon) before writing and sorted within
 each file, so a crowded radio is spread over many writers and each file covers
@@ -21,11 +21,17 @@ min/max statistics.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Longest radio value, in UTF-8 bytes, that is stored as its own folder name.
+from cellgauge.schema import SERVED_RADIOS
+from cellgauge.sources.dated import read_folder, replace_dates
+
+# Longest radio value, in UTF-8 bytes, that is stored as its own folder name.  The
+# names of longer ones' folders have 64 characters, so they equal no such value.
 MAX_RADIO_FOLDER_BYTES = 60
 
 TOWER_FILE_SCHEMA = T.StructType([
@@ -62,7 +68,7 @@ def _to_files(towers: DataFrame, extra: list[str]) -> DataFrame:
     return towers.select(
         F.when(~_foldable(radio), radio).alias("radio_text"),
         "lat", "lon", "range", *extra,
-        F.when(_foldable(radio), radio).alias("radio"),
+        F.when(_foldable(radio), radio).otherwise(F.sha2(radio, 256)).alias("radio"),
     )
 
 
@@ -93,17 +99,12 @@ def write_towers(towers: DataFrame, path: str, mode: str = "overwrite") -> None:
     files.write.mode(mode).partitionBy("radio").parquet(path)
 
 
-def write_dated_towers(towers: DataFrame, path: str, replace_dates: bool = True) -> None:
-    """Write (export_date, radio, lat, lon, range) rows under ``path`` by date
-    and radio.  With ``replace_dates`` the partitions being written replace
-    their earlier content and all other dates stay untouched."""
-    files = _spread(_to_files(towers, ["export_date"]), ["export_date", "radio"])
-    writer = files.write.partitionBy("export_date", "radio")
-    if replace_dates:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("append")
-    writer.parquet(path)
+def write_dated_towers(towers: DataFrame, path: str, dates: set[dt.date]) -> None:
+    """Write (export_date, radio, lat, lon, range) rows under ``path`` by date and radio.
+
+    The rows replace everything stored for ``dates``; all other dates stay untouched.
+    """
+    replace_dates(_spread(_to_files(towers, ["export_date"]), ["export_date", "radio"]), path, dates, ("export_date", "radio"))
 
 
 def write_one_date(towers: DataFrame, root: str, day) -> None:
@@ -117,58 +118,32 @@ def _from_files(df: DataFrame, extra: list[str]) -> DataFrame:
 
     Written as two branches so that a filter on radio stays a filter on the
     partition column for ordinary values (only matching folders are read),
-    while long values come from the NULL-radio folder alone.
+    while long values come from the folders named by digests alone.
     """
-    plain = df.where(F.col("radio_text").isNull()).select(*extra, "radio", "lat", "lon", "range")
-    long_values = df.where(F.col("radio").isNull() & F.col("radio_text").isNotNull()).select(
-        *extra, F.col("radio_text").alias("radio"), "lat", "lon", "range")
+    named = F.col("radio").isNull() | _foldable(F.col("radio"))
+    plain = df.where(named).select(*extra, "radio", "lat", "lon", "range")
+    long_values = df.where(~named).select(*extra, F.col("radio_text").alias("radio"), "lat", "lon", "range")
     return plain.unionByName(long_values)
 
 
 def read_towers(spark: SparkSession, path: str) -> DataFrame:
     """Stored (radio, lat, lon, range) rows; an empty or missing folder gives none."""
-    try:
-        df = spark.read.schema(TOWER_FILE_SCHEMA).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        df = spark.createDataFrame([], TOWER_FILE_SCHEMA)
-    return _from_files(df, [])
+    return _from_files(read_folder(spark, path, TOWER_FILE_SCHEMA), [])
 
 
 def read_dated_towers(spark: SparkSession, path: str) -> DataFrame:
     """Stored (export_date, radio, lat, lon, range) rows of a diffs folder."""
-    try:
-        df = spark.read.schema(DATED_FILE_SCHEMA).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        df = spark.createDataFrame([], DATED_FILE_SCHEMA)
-    return _from_files(df, ["export_date"])
+    return _from_files(read_folder(spark, path, DATED_FILE_SCHEMA), ["export_date"])
 
 
 def read_radio(spark: SparkSession, path: str, radio: str) -> DataFrame:
     """(lat, lon, range) of one radio value, compared exactly.
 
-    A foldable value is a partition filter, so only its folder is read; a
-    radio without rows returns nothing rather than failing.
+    The value names its folder, so only that is read; a radio without rows
+    returns nothing rather than failing.
     """
-    raw = read_towers_files(spark, path)
-    if len(radio.encode("utf-8")) <= MAX_RADIO_FOLDER_BYTES:
-        rows = raw.where(F.col("radio") == F.lit(radio))
-    else:
-        rows = raw.where(F.col("radio_text") == F.lit(radio))
-    return rows.select("lat", "lon", "range")
-
-
-def read_towers_files(spark: SparkSession, path: str) -> DataFrame:
-    """The stored files as written (radio folder value plus radio_text)."""
-    try:
-        return spark.read.schema(TOWER_FILE_SCHEMA).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], TOWER_FILE_SCHEMA)
+    folder = F.lit(radio) if len(radio.encode("utf-8")) <= MAX_RADIO_FOLDER_BYTES else F.sha2(F.lit(radio), 256)
+    return read_folder(spark, path, TOWER_FILE_SCHEMA).where(F.col("radio") == folder).select("lat", "lon", "range")
 
 
 def served_state_from_store(spark: SparkSession, root: str) -> DataFrame:
@@ -178,6 +153,13 @@ def served_state_from_store(spark: SparkSession, root: str) -> DataFrame:
     return snap.unionByName(diffs)
 
 
+def served_towers_from_store(spark: SparkSession, root: str) -> DataFrame:
+    """The stored state of the served radios, read from their folders only."""
+    files = [read_folder(spark, snapshot_path(root), TOWER_FILE_SCHEMA), read_folder(spark, diffs_path(root), DATED_FILE_SCHEMA)]
+    snap, diffs = (part.where(F.col("radio").isin(*SERVED_RADIOS)).select("radio", "lat", "lon", "range") for part in files)
+    return snap.unionByName(diffs)
+
+
 def register_table(spark: SparkSession, name: str, path: str) -> None:
     """Register the tower folder at ``path`` as the external catalog table
     ``name``, partitioned by radio.

@@ -68,7 +68,8 @@ def test_estimates_beat_one_overall_median_on_held_out_rows(spark, sf001):
     pred = predict_missing_range(hidden, train).where(F.col("truth").isNotNull())
     rows = pred.select("truth", "predicted_range", "basis").collect()
     assert len(rows) > 100
-    overall = sorted(r.range for r in train.select("range").collect())[len(rows) // 2]
+    ranges = sorted(r.range for r in train.select("range").collect())
+    overall = ranges[len(ranges) // 2]
     err_model = sorted(abs(r.truth - r.predicted_range) for r in rows)[len(rows) // 2]
     err_flat = sorted(abs(r.truth - overall) for r in rows)[len(rows) // 2]
     assert err_model < err_flat
