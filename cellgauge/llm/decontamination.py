@@ -65,26 +65,32 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column:
     fingerprints).  Words are compared without case and punctuation.  The similarity is the weighted
     Jaccard similarity of five-word shingles between the item and a window of the document that has
     as many words.  Texts and items that are null or have less than five words match nothing, as do
-    rows without an id.
+    rows without an id.  Rows that share an id are compared one by one, and the best match counts.
 
-    Windows are laid wherever a document has a shingle of an item, so that the shingle keeps its
-    place; any window similar enough has one.  Fingerprints of windows and of equally long items are
+    A window begins at each shingle that the document shares with items.  That is enough: a window
+    moved on to its first shared shingle loses none of them.  Windows with too few shared shingles for
+    the similarity are left out at once.  Fingerprints of windows and of equally long items are
     matched by blocks of bits with up to two errors, then by their distance, then exactly.
     """
-    items = cut(benchmark.select(F.col(item_column).alias("item"), _words(F.col(item_text_column)).alias("words"))
-                .where(F.col("item").isNotNull() & (F.size("words") >= SHINGLE_WORDS)))
-    places = cut(_shingle_places(items).select("shingle", F.col("at").alias("item_at"), F.size("words").alias("n_words"))
-                 .distinct())
+    def row(name: str, text: str) -> Column:
+        return F.struct(F.col(name).alias("id"), F.xxhash64(text).alias("copy"))
+
+    items = cut(benchmark.where(F.col(item_column).isNotNull())
+                .select(row(item_column, item_text_column).alias("item"), _words(F.col(item_text_column)).alias("words"))
+                .where(F.size("words") >= SHINGLE_WORDS).dropDuplicates(["item"]))
+    places = cut(_shingle_places(items).select("shingle", F.size("words").alias("n_words")).distinct())
     places = F.broadcast(places) if places.count() <= BROADCAST_SHINGLES else places
 
-    texts = documents.select(F.col(id_column).alias("doc"), _words(F.col(text_column)).alias("words")).where(
-        "doc IS NOT NULL")
-    start = F.col("at") - F.col("item_at")
+    texts = documents.where(F.col(id_column).isNotNull()).select(
+        row(id_column, text_column).alias("doc"), _words(F.col(text_column)).alias("words"))
+    # In units of the windows' length, one frame suits all lengths.
+    shared_ahead = F.expr(f"count(at) OVER (PARTITION BY doc, n_words ORDER BY at / double(n_words - {SHINGLE_WORDS - 1}) "
+                          "RANGE BETWEEN CURRENT ROW AND 0.999999999D FOLLOWING)")
     windows = (_shingle_places(texts).join(places, "shingle")
-               .select("doc", start.alias("start"), "n_words",
-                       F.slice("words", F.greatest(start, F.lit(0)) + 1,
-                               F.col("n_words") + F.least(start, F.lit(0))).alias("words"))
-               .groupBy("doc", "start", "n_words").agg(F.first("words").alias("words")))
+               .select("doc", "n_words", "at", F.slice("words", F.col("at") + 1, F.col("n_words")).alias("words"))
+               .withColumn("shared", shared_ahead)
+               .where(F.col("shared") >= SIMILARITY * (F.col("n_words") - SHINGLE_WORDS + 1))
+               .groupBy("doc", F.col("at").alias("start"), "n_words").agg(F.first("words").alias("words")))
     windows = cut(_fingerprints(windows, "doc", "start", "n_words"))
 
     lengths = items.select("item", F.size("words").alias("n_words"))
@@ -106,10 +112,9 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column:
             .withColumn("shared", shared)
             .withColumn("similarity", F.col("shared") / (total("w.weights") + total("i.weights") - F.col("shared")))
             .where(F.col("similarity") >= SIMILARITY)
-            .groupBy("doc", "item").agg(F.max(F.struct(
+            .groupBy(F.col("doc.id").alias(id_column), F.col("item.id").alias(item_column)).agg(F.max(F.struct(
                 "similarity", (-F.col("start")).alias("before"), "distance")).alias("best"))
-            .select(F.col("doc").alias(id_column), F.col("item").alias(item_column),
-                    F.greatest(-F.col("best.before"), F.lit(0)).alias("start_word"), "best.similarity", "best.distance"))
+            .select(id_column, item_column, (-F.col("best.before")).alias("start_word"), "best.similarity", "best.distance"))
 
 
 def drop_leaked(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",

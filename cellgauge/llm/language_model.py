@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.llm.labelled import held_out
-from cellgauge.llm.lineage import cut
+from cellgauge.llm.lineage import cut, store
 from cellgauge.llm.partial_matching import ORDER, KeyTable, PartialMatchingModel, grams, normal_bytes
 from cellgauge.llm.words import hash_words, text_slices
 from cellgauge.sources.tables import read_table
@@ -21,48 +21,63 @@ MAX_GRAMS = 4_000_000
 MAX_WORDS = 200_000
 # Grams are scored together if their contexts end in the same SUFFIX bytes, about so many at a time.
 SUFFIX = 3
+_END = np.uint64((1 << 8 * SUFFIX) - 1)
 SCORED_TOGETHER = 250_000
 # Counts of so many different words and grams are gathered before they leave a task.
 GATHERED = 1_500_000
 
 
-def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, at = np.unique(np.concatenate([keys for keys, _ in parts]), return_inverse=True)
-    return keys, np.bincount(at, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+def _merge(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Different keys in ascending order, with the sums of their counts."""
+    keys, at = np.unique(np.concatenate([part[0] for part in parts]), return_inverse=True)
+    return keys, *[np.bincount(at, np.concatenate(counts), len(keys)).astype(np.int64) for counts in zip(*[part[1:] for part in parts])]
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word (kind 0, by hash) and gram (kind 1) occurs in training texts, and gram in others (kind 2)."""
-    parts: tuple[list, list, list] = ([], [], [])
-
-    def size() -> int:
-        return sum(len(keys) for part in parts for keys, _ in part)
+def _count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word (by hash) and each end of a gram occurs in training texts."""
+    parts: tuple[list, list] = ([], [])
 
     def told() -> Iterator[pa.RecordBatch]:
-        for kind, part in enumerate(parts):
+        for is_gram, part in enumerate(parts):
             if part:
                 keys, n = _merge(part)
                 part.clear()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(n)],
-                    ["kind", "key", "n"])
+                    [pa.array(np.full(len(keys), bool(is_gram))), pa.array(keys.view(np.int64)), pa.array(n)],
+                    ["is_gram", "key", "n"])
 
     for batch in batches:
-        for rows, data, offsets in text_slices(batch):
-            learnt = rows.column("learnt").to_numpy(zero_copy_only=False)
-            hashes, first = hash_words(data, offsets)
-            text, stops = normal_bytes(data, offsets)
-            packed, known = grams(text, stops), np.repeat(learnt, np.diff(stops))
-            for part, keys in zip(parts, (hashes[np.repeat(learnt, np.diff(first))], packed[known], packed[~known])):
+        for _, data, offsets in text_slices(batch):
+            for part, keys in zip(parts, (hash_words(data, offsets)[0], grams(*normal_bytes(data, offsets)) & _END)):
                 part.append(np.unique(keys, return_counts=True))
-            if size() > 2 * GATHERED:
-                for part in parts:
-                    part[:] = [_merge(part)]
-                if size() > GATHERED:
-                    yield from told()
+            if sum(len(keys) for part in parts for keys, _ in part) > GATHERED:
+                yield from told()
     yield from told()
 
 
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each gram occurs in training texts (n) and in all texts (seen), for each task."""
+    parts: list[tuple[np.ndarray, ...]] = []
+
+    def told() -> pa.RecordBatch:
+        keys, n, seen = parts.pop()
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n), pa.array(seen)], ["key", "n", "seen"])
+
+    for batch in batches:
+        for rows, data, offsets in text_slices(batch):
+            text, stops = normal_bytes(data, offsets)
+            learnt = np.repeat(rows.column("learnt").to_numpy(zero_copy_only=False), np.diff(stops))
+            keys, at, seen = np.unique(grams(text, stops), return_inverse=True, return_counts=True)
+            parts.append((keys, np.bincount(at, learnt, len(keys)).astype(np.int64), seen))
+            if sum(len(part[0]) for part in parts) > 2 * GATHERED:
+                parts[:] = [_merge(parts)]
+                if len(parts[0][0]) > GATHERED:
+                    yield told()
+    if parts:
+        parts[:] = [_merge(parts)]
+        yield told()
+
+
 def _most_frequent(counts: DataFrame, limit: int) -> int:
     """The least count for which at most ``limit`` rows have it or a larger one."""
     rarest = counts.groupBy(F.least("n", F.lit(100_000)).alias("n")).count().orderBy(F.desc("n")).toArrow()
@@ -70,21 +85,21 @@ def _most_frequent(counts: DataFrame, limit: int) -> int:
     return rarest["n"][allowed - 1].as_py() if allowed else 100_001
 
 
-def _score_grams(counts: DataFrame) -> DataFrame:
+def _score_grams(counts: DataFrame, short: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """Score each gram's last byte after the bytes before it, under a PPM model of the grams with their counts ``n``.
 
-    Returns key, seen and score (to base 10).  What the model knows of a context depends only on
-    grams with the same end of the context and on those of the shortest contexts.  The latter are few
-    and go to all tasks, so each task builds the part of the whole trie that its grams need.
+    ``counts`` (key, n, seen) may hold a gram several times.  Returns key, seen and score (to base 10).
+    What the model knows of a context depends only on grams with the same end of the context and on
+    those of the shortest contexts.  The latter are few; ``short`` has their counts in training texts
+    and goes to all tasks, so each task builds the part of the whole trie that its grams need.
     """
-    low = F.col("key").bitwiseAND(F.lit((1 << 8 * SUFFIX) - 1))
-    short = counts.where("n > 0").groupBy(low.alias("gram")).agg(F.sum("n").alias("n")).toArrow()
-    shared = counts.sparkSession.sparkContext.broadcast((short["gram"].to_numpy().view(np.uint64), short["n"].to_numpy()))
+    shared = counts.sparkSession.sparkContext.broadcast(short)
 
     def suffix(keys: np.ndarray) -> np.ndarray:
-        return (keys >> np.uint64(8)) & np.uint64((1 << 8 * SUFFIX) - 1)
+        return (keys >> np.uint64(8)) & _END
 
     def scored(keys: np.ndarray, n: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
+        keys, n, seen = _merge([(keys, n, seen)])
         trained, levels = n > 0, []
         for order in range(ORDER + 1):
             longer, times = shared.value if order < SUFFIX else (keys[trained], n[trained])
@@ -130,14 +145,16 @@ def score_documents(documents: DataFrame, training: Column, id_column: str = "do
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     learnt = documents.select(F.col(text_column).alias("text"), F.coalesce(training, F.lit(False)).alias("learnt"))
-    counts = cut(learnt.mapInArrow(_count, "kind int, key long, n long").groupBy((F.col("kind") > 0).alias("is_gram"), "key").agg(
-        F.sum(F.when(F.col("kind") < 2, F.col("n")).otherwise(0)).alias("n"), F.sum("n").alias("seen")))
-    words = counts.where("NOT is_gram").select("key", "n")
+    common = cut(learnt.where("learnt").mapInArrow(_count_common, "is_gram boolean, key long, n long")
+                 .groupBy("is_gram", "key").agg(F.sum("n").alias("n")))
+    words = common.where("NOT is_gram").select("key", "n")
     n_texts = learnt.where("learnt").count()
     tokens, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, different = tokens + n_texts, different + (n_texts > 0)
 
-    gram_scores = cut(_score_grams(counts.where("is_gram").select("key", "n", "seen")))
+    short = common.where("is_gram").toArrow()  # at most as many as there are strings of SUFFIX bytes
+    gram_scores = store(_score_grams(learnt.mapInArrow(_count_grams, "key long, n long, seen long"),
+                                     (short["key"].to_numpy().view(np.uint64), short["n"].to_numpy())))
     least = _most_frequent(gram_scores.select(F.col("seen").alias("n")), MAX_GRAMS)
     common = gram_scores.where(F.col("seen") >= least).select("key", "score").toArrow()
     frequent = words.where(F.col("n") >= _most_frequent(words, MAX_WORDS)).toArrow()
@@ -168,7 +185,7 @@ def score_documents(documents: DataFrame, training: Column, id_column: str = "do
                      lists(hashes, word < 0, first), lists(packed, gram < 0, stops)],
                     ["id", "n_tokens", "n_frequent", "frequent_logs", "frequent_score", "rare", "rare_grams"])
 
-    scored = cut(texts.mapInArrow(score, "id long, n_tokens long, n_frequent long, frequent_logs double, "
+    scored = store(texts.mapInArrow(score, "id long, n_tokens long, n_frequent long, frequent_logs double, "
                                          "frequent_score double, rare array<long>, rare_grams array<long>"))
     shared.destroy()  # the scores are stored
     scored = scored.withColumn("row", F.monotonically_increasing_id())

@@ -65,20 +65,26 @@ EQUIVALENT_SPELLINGS = (
     ("copyright holder", "copyright owner"), ("merchantibility", "merchantability"), ("whilst", "while"),
     ("acknowledgement", "acknowledgment"), ("favour", "favor"), ("http ", "https "),
 )
-_COPYRIGHT_LINE = r"(?m)^\W*(copyright\b|\(c\)|©|all rights reserved).*$"
+# A line that tells who has the copyright has a year, a sign or a place for a name; a line of running text
+# may start with the same word.
+_COPYRIGHT_LINE = r"(?m)^\W*(copyright\W+(\(c\)|©|by\b|\d{4}|[<\[{])|(\(c\)|©)\W*(\d{4}|[<\[{])|all rights reserved\W*$).*$"
 
 
-def _canonical(text: Column) -> Column:
-    """Lower case without copyright lines and punctuation, and one spelling of each word; lines stay."""
-    text = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
-    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
+def _plain(text: Column) -> Column:
+    """Lower case without copyright lines and punctuation; lines stay."""
+    return F.regexp_replace(F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}\n]+", " ")
+
+
+def _spelled(text: Column) -> Column:
+    """One spelling of each word."""
     for spelling, canonical in EQUIVALENT_SPELLINGS:
         text = F.replace(text, F.lit(spelling), F.lit(canonical))
     return text
 
 
-def _whole(canonical: Column) -> Column:
-    return F.trim(F.regexp_replace(canonical, r"\s+", " "))
+def _whole(plain: Column) -> Column:
+    """The canonical form of an entire text, which doesn't depend on where its lines end."""
+    return _spelled(F.trim(F.regexp_replace(plain, r"\s+", " ")))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -122,13 +128,13 @@ def find_licences(documents: DataFrame, licences: DataFrame | None = None, id_co
     match nothing, nor do rows without an id; licences whose canonical text is empty are ignored.
     """
     licences = known_licences(documents.sparkSession) if licences is None else licences
-    known = (licences.select("license_id", _whole(_canonical(F.col("text"))).alias("canonical"))
+    known = (licences.select("license_id", _whole(_plain(F.col("text"))).alias("canonical"))
              .where("canonical != '' AND license_id IS NOT NULL")
              .select("license_id", F.sha2("canonical", 256).alias("digest")).distinct())
-    texts = documents.select(F.col(id_column).alias("doc"), _canonical(F.col(text_column)).alias("canonical")).where(
-        "doc IS NOT NULL AND canonical IS NOT NULL")
+    texts = documents.select(F.col(id_column).alias("doc"), _plain(F.col(text_column)).alias("plain")).where(
+        "doc IS NOT NULL AND plain IS NOT NULL")
     # The whole text comes first, then the lines.
-    units = F.concat(F.array(_whole(F.col("canonical"))), F.split("canonical", "\n"))
+    units = F.concat(F.array(_whole(F.col("plain"))), F.split(_spelled(F.col("plain")), "\n"))
     parts = texts.select("doc", F.posexplode(units).alias("at", "part")).select(
         "doc", (F.col("at") > 0).cast("int").alias("is_line"), F.trim("part").alias("part"))
     return (parts.where("part != ''").select("doc", "is_line", F.sha2("part", 256).alias("digest"))

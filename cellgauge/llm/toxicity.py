@@ -74,22 +74,23 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 [rows.column("label"), pa.array(sets, pa.list_(pa.int64()))], ["label", "words"])
 
 
-def _telling_terms(words: np.ndarray, of_toxic: np.ndarray, toxic: int, harmless: int) -> np.ndarray:
-    """Words whose share of toxic and of harmless documents differs far beyond chance."""
+def _telling_terms(words: np.ndarray, of_toxic: np.ndarray, toxic: int, harmless: int, most: int) -> np.ndarray:
+    """At most ``most`` words whose share of toxic and of harmless documents differs far beyond chance."""
     found, at = np.unique(words, return_inverse=True)
     total, bad = np.bincount(at), np.bincount(at, weights=of_toxic)
     share = total / (toxic + harmless)
     spread = np.sqrt(share * (1 - share) * (1 / toxic + 1 / harmless)) + 1e-12
     strength = np.abs(bad / toxic - (total - bad) / harmless) / spread
     chosen = np.flatnonzero((strength >= 5) & (total >= 5))
-    return np.sort(found[chosen[np.argsort(-strength[chosen], kind="stable")[:MAX_TERMS]]])
+    return np.sort(found[chosen[np.argsort(-strength[chosen], kind="stable")[:most]]])
 
 
 def fit_toxicity(sample: DataFrame, identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
-                 fairness: float = 10.0, smoothing: float = 0.05) -> ToxicityModel:
+                 fairness: float = 10.0, smoothing: float = 0.05, max_terms: int = MAX_TERMS) -> ToxicityModel:
     """Fit the classifier on a bounded sample with columns text and label (0 or 1).
 
-    Words that tell toxic from harmless documents become features of a logistic regression.  Each
+    Words that tell toxic from harmless documents, the ``max_terms`` most telling ones at most,
+    become features of a logistic regression.  Each
     sample text that has identity terms is also taken with these swapped for others of their line,
     and the squared change of its log-odds, weighted by ``fairness``, is part of the loss.  So weight
     that sample texts put on a group moves to the words that are toxic about any group.  A sample
@@ -105,7 +106,7 @@ def fit_toxicity(sample: DataFrame, identity_terms: tuple[tuple[str, ...], ...]
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(share / (1 - share))))
     lists = rows["words"].combine_chunks()
     words, lengths = lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().to_numpy()
-    terms = _telling_terms(words, np.repeat(labels, lengths), toxic, harmless)
+    terms = _telling_terms(words, np.repeat(labels, lengths), toxic, harmless, max_terms)
 
     has = np.zeros((len(labels), len(terms) + 1), dtype=np.float32)
     has[:, -1] = 1
@@ -113,8 +114,8 @@ def fit_toxicity(sample: DataFrame, identity_terms: tuple[tuple[str, ...], ...]
         at = np.minimum(np.searchsorted(terms, words), len(terms) - 1)
         hit = terms[at] == words
         has[np.repeat(np.arange(len(labels)), lengths)[hit], at[hit]] = 1
-    changes = _swap_changes(np.split(words, np.cumsum(lengths)[:-1]), terms, identity_terms)
-    penalty = np.diag(np.r_[np.full(len(terms), smoothing), 1e-6]) + fairness * changes.T @ changes
+    unfair = _swap_products(np.split(words, np.cumsum(lengths)[:-1]), terms, identity_terms)
+    penalty = np.diag(np.r_[np.full(len(terms), smoothing), 1e-6]) + fairness * unfair
     weights = np.r_[np.zeros(len(terms)), np.log(share / (1 - share))]
     for _ in range(25):  # Newton steps; the penalty is quadratic
         chance = 1 / (1 + np.exp(-has @ weights))
@@ -127,10 +128,10 @@ def fit_toxicity(sample: DataFrame, identity_terms: tuple[tuple[str, ...], ...]
     return ToxicityModel(terms, weights[:-1], float(weights[-1]))
 
 
-def _swap_changes(texts: list[np.ndarray], terms: np.ndarray,
-                  identity_terms: tuple[tuple[str, ...], ...]) -> np.ndarray:
-    """How the features of sample texts change as identity terms are swapped; a row for each swap."""
-    changes = []
+def _swap_products(texts: list[np.ndarray], terms: np.ndarray,
+                   identity_terms: tuple[tuple[str, ...], ...]) -> np.ndarray:
+    """Products of the features' changes as identity terms of sample texts are swapped, summed over all swaps."""
+    products = np.zeros((len(terms) + 1, len(terms) + 1))
     for line in identity_terms:
         hashes = [int(x) for x in _hash_terms(list(line))]
         column = {x: int(np.searchsorted(terms, np.uint64(x))) for x in hashes if x in terms}
@@ -139,15 +140,16 @@ def _swap_changes(texts: list[np.ndarray], terms: np.ndarray,
         for words in texts:
             present = [x for x in hashes if x in words]
             for shift in range(1, len(hashes)) if present else ():
-                change = np.zeros(len(terms) + 1)
+                change = dict.fromkeys(column.values(), 0)
                 for x in present:
                     other = hashes[(hashes.index(x) + shift) % len(hashes)]
                     if x in column:
                         change[column[x]] -= 1
                     if other in column:
                         change[column[other]] += 1
-                changes.append(change)
-    return np.array(changes) if changes else np.zeros((0, len(terms) + 1))
+                at, by = list(change), list(change.values())
+                products[np.ix_(at, at)] += np.outer(by, by)
+    return products
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, id_column: str = "doc_id",
