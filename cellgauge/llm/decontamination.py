@@ -64,11 +64,12 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column:
     ``start_word`` (where the best window begins), ``similarity`` and ``distance`` (of the
     fingerprints).  Words are compared without case and punctuation.  The similarity is the weighted
     Jaccard similarity of five-word shingles between the item and a window of the document that has
-    as many words.  Texts and items that are null or have less than five words match nothing, as do
+    as many words, or fewer where it reaches beyond the text's beginning or end.  Texts and items that are null or have less than five words match nothing, as do
     rows without an id.  Rows that share an id are compared one by one, and the best match counts.
 
     A window begins at each shingle that the document shares with items.  That is enough: a window
-    moved on to its first shared shingle loses none of them.  Windows with too few shared shingles for
+    moved on to its first shared shingle loses none of them.  In the same way, those that reach beyond
+    the text's beginning end with a shared shingle.  Windows with too few shared shingles for
     the similarity are left out at once.  Fingerprints of windows and of equally long items are
     matched by blocks of bits with up to two errors, then by their distance, then exactly.
     """
@@ -84,13 +85,20 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column:
     texts = documents.where(F.col(id_column).isNotNull()).select(
         row(id_column, text_column).alias("doc"), _words(F.col(text_column)).alias("words"))
     # In units of the windows' length, one frame suits all lengths.
-    shared_ahead = F.expr(f"count(at) OVER (PARTITION BY doc, n_words ORDER BY at / double(n_words - {SHINGLE_WORDS - 1}) "
-                          "RANGE BETWEEN CURRENT ROW AND 0.999999999D FOLLOWING)")
+    over = f"count(at) OVER (PARTITION BY doc, n_words ORDER BY at / double(n_words - {SHINGLE_WORDS - 1}) RANGE BETWEEN "
+    end = F.col("at") + SHINGLE_WORDS
     windows = (_shingle_places(texts).join(places, "shingle")
-               .select("doc", "n_words", "at", F.slice("words", F.col("at") + 1, F.col("n_words")).alias("words"))
-               .withColumn("shared", shared_ahead)
-               .where(F.col("shared") >= SIMILARITY * (F.col("n_words") - SHINGLE_WORDS + 1))
-               .groupBy("doc", F.col("at").alias("start"), "n_words").agg(F.first("words").alias("words")))
+               .select("doc", "n_words", "at", F.slice("words", F.col("at") + 1, F.col("n_words")).alias("words"),
+                       F.when(end < F.col("n_words"), F.slice("words", F.lit(1), end)).alias("opening"))
+               .withColumn("ahead", F.expr(over + "CURRENT ROW AND 0.999999999D FOLLOWING)"))
+               .withColumn("behind", F.expr(over + "UNBOUNDED PRECEDING AND CURRENT ROW)"))
+               .select("doc", "n_words", F.explode(F.array(
+                   F.struct(F.col("at").alias("start"), "words", F.col("ahead").alias("shared")),
+                   F.struct((end - F.col("n_words")).alias("start"), F.col("opening").alias("words"),
+                            F.col("behind").alias("shared")))).alias("window"))
+               .select("doc", "n_words", "window.*")
+               .where(F.col("words").isNotNull() & (F.col("shared") >= SIMILARITY * (F.col("n_words") - SHINGLE_WORDS + 1)))
+               .groupBy("doc", "start", "n_words").agg(F.first("words").alias("words")))
     windows = cut(_fingerprints(windows, "doc", "start", "n_words"))
 
     lengths = items.select("item", F.size("words").alias("n_words"))
@@ -114,7 +122,7 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column:
             .where(F.col("similarity") >= SIMILARITY)
             .groupBy(F.col("doc.id").alias(id_column), F.col("item.id").alias(item_column)).agg(F.max(F.struct(
                 "similarity", (-F.col("start")).alias("before"), "distance")).alias("best"))
-            .select(id_column, item_column, (-F.col("best.before")).alias("start_word"), "best.similarity", "best.distance"))
+            .select(id_column, item_column, F.greatest(-F.col("best.before"), F.lit(0)).alias("start_word"), "best.similarity", "best.distance"))
 
 
 def drop_leaked(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",

@@ -41,8 +41,8 @@ def leaks(rows, items):
             if len(item_words) < 5:
                 continue
             b = shingles(item_words)
-            for start in range(max(len(text_words) - 4, 0)):
-                a = shingles(text_words[start:start + len(item_words)])
+            for start in range(5 - len(item_words), max(len(text_words) - 4, 0)):
+                a = shingles(text_words[max(start, 0):start + len(item_words)])
                 similarity = (a & b).total() / (a | b).total()
                 if similarity >= 0.75:
                     found[doc, item] = max(found.get((doc, item), 0), similarity)
@@ -53,6 +53,7 @@ def test_every_window_is_looked_at(spark):
     source, items = random.Random(3), [(i, " ".join(words(i, size))) for i, size in enumerate((5, 6, 12, 40, 41, 90))]
     items += [(90, items[3][1]), (91, None), (92, "four words are few")]
     rows = [(1000, None), (1001, ""), (1002, items[3][1] + " " + items[3][1])]
+    rows += [(2000 + cut, " ".join(items[5][1].split()[cut:] + words(8, 30))) for cut in (10, 15, 20, 25)]
     for i in range(60):
         copy = source.choice(items[:6])[1].split()
         half = len(copy) // 2
