@@ -64,8 +64,9 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column:
     ``start_word`` (where the best window begins), ``similarity`` and ``distance`` (of the
     fingerprints).  Words are compared without case and punctuation.  The similarity is the weighted
     Jaccard similarity of five-word shingles between the item and a window of the document that has
-    as many words, or fewer where it reaches beyond the text's beginning or end.  Texts and items that are null or have less than five words match nothing, as do
-    rows without an id.  Rows that share an id are compared one by one, and the best match counts.
+    as many words, or fewer where it reaches beyond the text's beginning or end.  Texts and items that
+    are null or have less than five words match nothing, as do rows without an id.  Rows that share an
+    id are compared one by one, and the best match counts.
 
     A window begins at each shingle that the document shares with items.  That is enough: a window
     moved on to its first shared shingle loses none of them.  In the same way, those that reach beyond
@@ -122,7 +123,8 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column:
             .where(F.col("similarity") >= SIMILARITY)
             .groupBy(F.col("doc.id").alias(id_column), F.col("item.id").alias(item_column)).agg(F.max(F.struct(
                 "similarity", (-F.col("start")).alias("before"), "distance")).alias("best"))
-            .select(id_column, item_column, F.greatest(-F.col("best.before"), F.lit(0)).alias("start_word"), "best.similarity", "best.distance"))
+            .select(id_column, item_column, F.greatest(-F.col("best.before"), F.lit(0)).alias("start_word"),
+                    "best.similarity", "best.distance"))
 
 
 def drop_leaked(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",

@@ -1,29 +1,14 @@
-"""Cutting the lineage of intermediate results so that lost executors cost little."""
+"""Keeping intermediate results in the shared folder, so that lost executors cost little."""
 
 from __future__ import annotations
 
-import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from cellgauge.session import cut, shared_folder
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate results that the executors and the Spark driver share.
-
-    It is ``spark.checkpoint.dir``.  Only a session that names none, such as one on a single machine,
-    gets a new temporary folder.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-"))
-    return context.getCheckpointDir()
-
-
-def cut(data: DataFrame) -> DataFrame:
-    """Compute ``data`` once and keep it in the shared folder."""
-    shared_folder(data.sparkSession)
-    return data.checkpoint()
+__all__ = ["cut", "shared_folder", "store"]
 
 
 def store(data: DataFrame) -> DataFrame:
