@@ -61,10 +61,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table.
 
     Each stage's rows are written as Parquet to a new folder in the session's shared checkpoint
-    folder and read again, so that no stage is computed twice.
+    folder and read again, so that no stage is computed twice.  Once the next stage is written, the
+    folder is removed; that of the last one stays.
     """
-    folder, docs = f"{shared_folder(spark)}/corpus-{uuid4().hex}", read_table(spark, sf_dir, "documents")
+    folder, docs, before = f"{shared_folder(spark)}/corpus-{uuid4().hex}", read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
+        if before:
+            written = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{before}")
+            written.getFileSystem(spark._jsc.hadoopConfiguration()).delete(written, True)
+        before = name
     return docs
