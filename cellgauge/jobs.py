@@ -55,6 +55,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "serve_lookup_requests": lookups.serve_lookup_requests,
     "lookup_volume_by_hour": lookups.lookup_volume_by_hour,
     "lookup_page_views": lookups.lookup_page_views,
+    "coverage_demand_gaps": lookups.coverage_demand_gaps,
+    "coverage_by_country": coverage.coverage_by_country,
     "nearest_towers": towers.nearest_towers,
     "tower_history": towers.tower_history,
     "tower_moves": towers.tower_moves,

@@ -36,6 +36,12 @@ def lookup_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_views.graded_page_views(parse_lookup_requests(spark, tables_dir), towers)
 
 
+def coverage_demand_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where users ask for coverage and are told None or Poor, per one-degree cell and radio."""
+    towers = served_state(tables.snapshot(spark, tables_dir), tables.diffs(spark, tables_dir))
+    return lookups.demand_gaps(parse_lookup_requests(spark, tables_dir), towers)
+
+
 _NUM = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 _FITS = r"^[+-]?0*[0-9]{1,3}(\.[0-9]{1,6}0*)?$"
 
@@ -90,3 +96,12 @@ SELECT lon, lat, MIN(requested_at) AS started_at, COUNT(*) AS n_requests,
        MAX(CASE WHEN radio = 'CDMA' THEN grade END) AS CDMA, MAX(CASE WHEN radio = 'LTE' THEN grade END) AS LTE
 FROM s GROUP BY lon, lat, view
 """
+
+COVERAGE_DEMAND_GAPS_SQL = f"""
+WITH v AS (SELECT lon, lat, radio, grade FROM ({PARSE_LOOKUP_REQUESTS_SQL}) JOIN (
+             SELECT request_id, grade FROM ({SERVE_LOOKUP_REQUESTS_SQL})) USING (request_id))
+SELECT CAST(floor(lon) AS INT) AS cell_lon, CAST(floor(lat) AS INT) AS cell_lat, radio, COUNT(*) AS n_requests,
+       SUM(CASE WHEN grade = 'None' THEN 1 ELSE 0 END) AS n_none, SUM(CASE WHEN grade = 'Poor' THEN 1 ELSE 0 END) AS n_poor,
+       COUNT(DISTINCT CASE WHEN grade IN ('None', 'Poor') THEN (lon, lat) END) AS n_points
+FROM v GROUP BY ALL
+"""

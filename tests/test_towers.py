@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from cellgauge.operators import nearest, page_views, versions
-from cellgauge.plans import lookups, towers
+from cellgauge.plans import coverage, lookups, towers
 from tests.oracle import assert_close_rows, assert_same_rows, duck
 
 TOWERS = "radio string, lat double, lon double, range int"
@@ -25,6 +25,8 @@ def test_jobs_match_sql(spark, request, folder):
     assert_close_rows(towers.tower_moves(spark, tables_dir), con, towers.TOWER_MOVES_SQL, 7)
     assert_same_rows(towers.tower_history(spark, tables_dir), con, towers.TOWER_HISTORY_SQL)
     assert_same_rows(lookups.lookup_page_views(spark, tables_dir), con, lookups.LOOKUP_PAGE_VIEWS_SQL)
+    assert_same_rows(lookups.coverage_demand_gaps(spark, tables_dir), con, lookups.COVERAGE_DEMAND_GAPS_SQL)
+    assert_close_rows(coverage.coverage_by_country(spark, tables_dir), con, coverage.COVERAGE_BY_COUNTRY_SQL, 2, 1e-12)
 
 
 def arc(lon1, lat1, lon2, lat2):
