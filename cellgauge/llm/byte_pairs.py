@@ -36,7 +36,7 @@ RECENT_LETTERS = regex.compile(
     "\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
     "\U000323b0-\U00033479\U0003d000-\U0003fc3f"
     "]")
-KEPT_PIECES = 600_000
+KEPT_PIECES = 150_000
 
 
 def _byte_symbols() -> dict[str, int]:

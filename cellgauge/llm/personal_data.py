@@ -245,15 +245,15 @@ def mask_text(text: str, spans: list[Span]) -> str:
 
 def mask_personal_data(documents: DataFrame, field: SkipChainField, text_column: str = "text") -> DataFrame:
     """The documents with personal data in their texts masked; null texts stay null."""
-    @F.pandas_udf("string")
-    def masked(texts):
-        column, done = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"]), []
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array) -> pa.Array:
+        column, done = pa.RecordBatch.from_arrays([texts], ["text"]), []
         for rows, data, offsets in text_slices(column):
             part = rows.column("text").to_pylist()
             for number, (_, spans) in find_spans(rows, data, offsets, field).items():
                 part[number] = mask_text(part[number], spans)
             done += part
-        return type(texts)(done, dtype=object)
+        return pa.array(done, pa.string())
 
     return documents.withColumn(text_column, masked(F.col(text_column)))
 

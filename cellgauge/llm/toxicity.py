@@ -168,11 +168,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, id_column: str =
 def keep_harmless(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD,
                   text_column: str = "text") -> DataFrame:
     """The documents whose score is below the threshold, with all their columns."""
-    @F.pandas_udf("double")
-    def score(texts):
-        column = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        column = pa.RecordBatch.from_arrays([texts], ["text"])
         slices = [model.scores(data, offsets) for _, data, offsets in text_slices(column)]
-        return type(texts)(np.concatenate(slices) if slices else np.zeros(0))
+        return pa.array(np.concatenate(slices) if slices else np.zeros(0))
 
     return documents.where(score(F.col(text_column)) < threshold)
 
