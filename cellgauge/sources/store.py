@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellgauge.schema import SERVED_RADIOS
-from cellgauge.sources.dated import read_folder, replace_dates
+from cellgauge.sources.dated import replace_dates
+from cellgauge.sources.merging import data_files, finish_merge, merge_files, read_merged
 
 # Longest radio value, in UTF-8 bytes, that is stored as its own folder name.  The
 # names of longer ones' folders have 64 characters, so they equal no such value.
@@ -46,6 +47,9 @@ DATED_FILE_SCHEMA = T.StructType(
     + [T.StructField("export_date", T.DateType()), T.StructField("radio", T.StringType())])
 
 
+SNAPSHOT_KEYS, DATED_KEYS = ("radio",), ("export_date", "radio")
+
+
 def snapshot_path(root: str) -> str:
     return f"{root.rstrip('/')}/snapshot"
 
@@ -104,15 +108,42 @@ def write_dated_towers(towers: DataFrame, path: str, dates: set[dt.date]) -> Non
 
     The rows replace everything stored for ``dates``; all other dates stay untouched.
     """
-    replace_dates(_spread(_to_files(towers, ["export_date"]), ["export_date", "radio"]), path, dates, ("export_date", "radio"))
+    finish_merge(towers.sparkSession, path, DATED_FILE_SCHEMA, DATED_KEYS)
+    replace_dates(_spread(_to_files(towers, ["export_date"]), ["export_date", "radio"]), path, dates, DATED_KEYS)
 
 
 def write_one_date(towers: DataFrame, root: str, day) -> None:
     """Replace the whole folder of one export date with ``towers``."""
+    finish_merge(towers.sparkSession, diffs_path(root), DATED_FILE_SCHEMA, DATED_KEYS)
     files = _spread(_to_files(towers, []), ["radio"])
     files.write.mode("overwrite").partitionBy("radio").parquet(date_path(root, day))
 
 
+def merge_small_files(spark: SparkSession, root: str) -> None:
+    """Merge the small files of the snapshot and of every export date, within each radio.
+
+    The stored rows stay the same, and later loads replace single dates as before.  Run it while no load
+    does.  A catalog table of the store must be registered again to see the new files.
+    """
+    merge_files(spark, snapshot_path(root), TOWER_FILE_SCHEMA, SNAPSHOT_KEYS)
+    merge_files(spark, diffs_path(root), DATED_FILE_SCHEMA, DATED_KEYS)
+
+
+def file_report(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows and data files of each export (NULL: the snapshot) and radio value."""
+    snap = data_files(spark, snapshot_path(root), TOWER_FILE_SCHEMA, SNAPSHOT_KEYS)
+    files = snap.withColumn("export_date", F.lit(None).cast("date")).unionByName(
+        data_files(spark, diffs_path(root), DATED_FILE_SCHEMA, DATED_KEYS))
+    counts = files.groupBy("export_date", F.col("radio").alias("folder")).agg(
+        F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_files"))
+    stored = [read_merged(spark, snapshot_path(root), TOWER_FILE_SCHEMA, SNAPSHOT_KEYS),
+              read_merged(spark, diffs_path(root), DATED_FILE_SCHEMA, DATED_KEYS)]
+    snap_texts, diff_texts = (part.where(~_foldable(F.col("radio"))).select("radio", "radio_text") for part in stored)
+    texts = snap_texts.unionByName(diff_texts).groupBy(F.col("radio").alias("folder")).agg(F.min("radio_text").alias("text"))
+    return counts.join(texts, "folder", "left").select(
+        "export_date", F.coalesce("text", "folder").alias("radio"), "n_rows", "n_files")
+
+
 def _from_files(df: DataFrame, extra: list[str]) -> DataFrame:
     """Stored rows with their radio restored.
 
@@ -128,12 +159,12 @@ def _from_files(df: DataFrame, extra: list[str]) -> DataFrame:
 
 def read_towers(spark: SparkSession, path: str) -> DataFrame:
     """Stored (radio, lat, lon, range) rows; an empty or missing folder gives none."""
-    return _from_files(read_folder(spark, path, TOWER_FILE_SCHEMA), [])
+    return _from_files(read_merged(spark, path, TOWER_FILE_SCHEMA, SNAPSHOT_KEYS), [])
 
 
 def read_dated_towers(spark: SparkSession, path: str) -> DataFrame:
     """Stored (export_date, radio, lat, lon, range) rows of a diffs folder."""
-    return _from_files(read_folder(spark, path, DATED_FILE_SCHEMA), ["export_date"])
+    return _from_files(read_merged(spark, path, DATED_FILE_SCHEMA, DATED_KEYS), ["export_date"])
 
 
 def read_radio(spark: SparkSession, path: str, radio: str) -> DataFrame:
@@ -143,7 +174,7 @@ def read_radio(spark: SparkSession, path: str, radio: str) -> DataFrame:
     returns nothing rather than failing.
     """
     folder = F.lit(radio) if len(radio.encode("utf-8")) <= MAX_RADIO_FOLDER_BYTES else F.sha2(F.lit(radio), 256)
-    return read_folder(spark, path, TOWER_FILE_SCHEMA).where(F.col("radio") == folder).select("lat", "lon", "range")
+    return read_merged(spark, path, TOWER_FILE_SCHEMA, SNAPSHOT_KEYS).where(F.col("radio") == folder).select("lat", "lon", "range")
 
 
 def served_state_from_store(spark: SparkSession, root: str) -> DataFrame:
@@ -155,7 +186,8 @@ def served_state_from_store(spark: SparkSession, root: str) -> DataFrame:
 
 def served_towers_from_store(spark: SparkSession, root: str) -> DataFrame:
     """The stored state of the served radios, read from their folders only."""
-    files = [read_folder(spark, snapshot_path(root), TOWER_FILE_SCHEMA), read_folder(spark, diffs_path(root), DATED_FILE_SCHEMA)]
+    files = [read_merged(spark, snapshot_path(root), TOWER_FILE_SCHEMA, SNAPSHOT_KEYS),
+             read_merged(spark, diffs_path(root), DATED_FILE_SCHEMA, DATED_KEYS)]
     snap, diffs = (part.where(F.col("radio").isin(*SERVED_RADIOS)).select("radio", "lat", "lon", "range") for part in files)
     return snap.unionByName(diffs)
 
