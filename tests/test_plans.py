@@ -3,6 +3,7 @@ pushdown reach the scans."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 import pytest
@@ -30,6 +31,17 @@ def test_no_nested_loops_and_no_python(spark, sf001, job):
     assert "PythonUDF" not in plan and "EvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+# Jobs that look up the totals of many boxes.
+BOX_JOBS = [coverage.average_range_by_radio]
+
+
+@pytest.mark.parametrize("job", BOX_JOBS, ids=[j.__name__ for j in BOX_JOBS])
+def test_places_of_boxes_are_shuffled(spark, sf001, job):
+    """A point has about sixty places, so even a small table of points may be too large to broadcast."""
+    joins = re.findall(r"\) (\w+Join)\b.*\nLeft keys \[5\]: \[cx#", _plan(job(spark, sf001)))
+    assert joins and set(joins) == {"SortMergeJoin"}
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(coverage.coverage_report(spark, sf001))
     assert "ReadSchema: struct<radio:string,lon:double,lat:double,range:int>" in plan
