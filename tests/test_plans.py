@@ -32,7 +32,10 @@ def test_no_nested_loops_and_no_python(spark, sf001, job):
 
 
 # Jobs that look up the totals of many boxes.
-BOX_JOBS = [coverage.average_range_by_radio]
+BOX_JOBS = [
+    coverage.average_range_by_radio,
+    coverage.coverage_by_country,
+]
 
 
 @pytest.mark.parametrize("job", BOX_JOBS, ids=[j.__name__ for j in BOX_JOBS])
