@@ -35,6 +35,7 @@ def test_no_nested_loops_and_no_python(spark, sf001, job):
 BOX_JOBS = [
     coverage.average_range_by_radio,
     coverage.coverage_by_country,
+    timeline.coverage_grade_changes,
 ]
 
 
