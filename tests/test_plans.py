@@ -36,6 +36,7 @@ BOX_JOBS = [
     coverage.average_range_by_radio,
     coverage.coverage_by_country,
     timeline.coverage_grade_changes,
+    timeline.coverage_history,
 ]
 
 
