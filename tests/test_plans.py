@@ -37,6 +37,7 @@ BOX_JOBS = [
     coverage.coverage_by_country,
     timeline.coverage_grade_changes,
     timeline.coverage_history,
+    coverage.coverage_means,
 ]
 
 
