@@ -38,6 +38,7 @@ BOX_JOBS = [
     timeline.coverage_grade_changes,
     timeline.coverage_history,
     coverage.coverage_means,
+    coverage.coverage_report,
 ]
 
 
