@@ -39,6 +39,7 @@ BOX_JOBS = [
     timeline.coverage_history,
     coverage.coverage_means,
     coverage.coverage_report,
+    timeline.coverage_report_as_of,
 ]
 
 
