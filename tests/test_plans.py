@@ -40,6 +40,7 @@ BOX_JOBS = [
     coverage.coverage_means,
     coverage.coverage_report,
     timeline.coverage_report_as_of,
+    coverage.coverage_report_snapshot,
 ]
 
 
