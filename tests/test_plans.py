@@ -41,6 +41,7 @@ BOX_JOBS = [
     coverage.coverage_report,
     timeline.coverage_report_as_of,
     coverage.coverage_report_snapshot,
+    timeline.coverage_report_upserted,
 ]
 
 
