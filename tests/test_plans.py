@@ -42,6 +42,7 @@ BOX_JOBS = [
     timeline.coverage_report_as_of,
     coverage.coverage_report_snapshot,
     timeline.coverage_report_upserted,
+    lookups.coverage_demand_gaps,
 ]
 
 
