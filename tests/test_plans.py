@@ -43,6 +43,7 @@ BOX_JOBS = [
     coverage.coverage_report_snapshot,
     timeline.coverage_report_upserted,
     lookups.coverage_demand_gaps,
+    lookups.serve_lookup_requests,
 ]
 
 
