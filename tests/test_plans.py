@@ -44,6 +44,7 @@ BOX_JOBS = [
     timeline.coverage_report_upserted,
     lookups.coverage_demand_gaps,
     lookups.serve_lookup_requests,
+    coverage.grade_coverage,
 ]
 
 
