@@ -45,6 +45,7 @@ BOX_JOBS = [
     lookups.coverage_demand_gaps,
     lookups.serve_lookup_requests,
     coverage.grade_coverage,
+    coverage.pivot_coverage_report,
 ]
 
 
