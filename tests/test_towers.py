@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -111,3 +112,11 @@ def test_page_views_across_hours(spark):
                     r.asked_GSM, r.asked_LTE) for r in page_views.find_page_views(table).collect())
     assert found == [(9.5, 0, 4000, True, False), (9.5, 8000.000001, 2, False, True), (9.5, 90_000, 1, False, False),
                      (9.6, 4, 1, False, False)]
+
+
+def test_cells_are_shuffled_as_one_number_each(spark, sf001):
+    """Most of the smallest cells hold one tower, so what is known of a cell is shuffled for nearly every tower."""
+    job = towers.nearest_towers(spark, sf001)
+    plan = spark._jvm.PythonSQLUtils.explainString(job._jdf.queryExecution(), "formatted")
+    cells = re.findall(r"Exchange\nInput \[(\d+)\]: \[radio#\w+, _groupingexpression#\w+, bit_or#", plan)
+    assert cells == ["3"] * nearest.LEVELS
