@@ -151,9 +151,8 @@ def _from_files(df: DataFrame, extra: list[str]) -> DataFrame:
     partition column for ordinary values (only matching folders are read),
     while long values come from the folders named by digests alone.
     """
-    named = F.col("radio").isNull() | _foldable(F.col("radio"))
-    plain = df.where(named).select(*extra, "radio", "lat", "lon", "range")
-    long_values = df.where(~named).select(*extra, F.col("radio_text").alias("radio"), "lat", "lon", "range")
+    plain = df.where(F.col("radio_text").isNull()).select(*extra, "radio", "lat", "lon", "range")
+    long_values = df.where(~_foldable(F.col("radio"))).select(*extra, F.col("radio_text").alias("radio"), "lat", "lon", "range")
     return plain.unionByName(long_values)
 
 
