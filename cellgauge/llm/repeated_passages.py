@@ -24,10 +24,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellgauge.llm.lineage import cut
+from cellgauge.llm.lineage import store
 from cellgauge.llm.words import mix, text_slices
 from cellgauge.sources.tables import read_table
 
@@ -150,10 +151,10 @@ def _compare(suffixes: DataFrame) -> DataFrame:
 
     Suffixes that share none are left out.
     """
-    suffixes = cut(suffixes)
+    suffixes = store(suffixes)
     buckets = suffixes.count() // BUCKET_ROWS + 1
     columns = [f"{field.name} {field.dataType.simpleString()}" for field in suffixes.schema]
-    schema = ", ".join([*columns, "before int, after int, edge boolean"])
+    schema = ", ".join([*columns, "before int, after int, edge long"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket = pa.Table.from_batches(batches).combine_chunks() if (batches := list(batches)) else None
@@ -162,23 +163,22 @@ def _compare(suffixes: DataFrame) -> DataFrame:
         first, second = (bucket[name].to_numpy() for name in ("token", "next_token"))
         order = multikey_order(first, second)
         before, after = _shared(first[order], second[order])
-        edge = np.zeros(len(order), dtype=bool)
-        edge[[0, -1]] = True
-        keep = (before > 0) | (after > 0) | edge
+        edge = np.full(len(order), -1, dtype=np.int64)
+        edge[-1], edge[0] = 2 * TaskContext.get().partitionId() + 1, 2 * TaskContext.get().partitionId()
+        keep = (before > 0) | (after > 0) | (edge >= 0)
         found = bucket.take(pa.array(order[keep]))
         for name, column in (("before", before), ("after", after), ("edge", edge)):
             found = found.append_column(name, pa.array(column[keep]))
         yield from found.to_batches(max_chunksize=100_000)
 
-    compared = cut(suffixes.repartitionByRange(buckets, "token", "next_token", "id", "at").mapInArrow(sort, schema))
-    edges = compared.where("edge").toArrow()  # two rows a bucket
+    compared = store(suffixes.repartitionByRange(buckets, "token", "next_token", "id", "at").mapInArrow(sort, schema))
+    # Two rows a bucket, in the order of the buckets: equal suffixes in another order would have other neighbours.
+    edges = compared.where("edge >= 0").toArrow().sort_by("edge")
     first, second = (edges[name].to_numpy() for name in ("token", "next_token"))
-    order = multikey_order(first, second)
-    edges = edges.take(pa.array(order))
-    for name, shared in zip(("before", "after"), _shared(first[order], second[order])):
+    for name, shared in zip(("before", "after"), _shared(first, second)):
         at = edges.schema.get_field_index(name)
         edges = edges.set_column(at, name, pa.array(np.maximum(edges[name].to_numpy(), shared)))
-    return (compared.where("NOT edge").union(suffixes.sparkSession.createDataFrame(edges, schema))
+    return (compared.where("edge < 0").union(suffixes.sparkSession.createDataFrame(edges, schema))
             .where("before > 0 OR after > 0"))
 
 
@@ -218,7 +218,7 @@ def remove_repeated(documents: DataFrame, id_column: str = "doc_id", text_column
     repeated, pieces = [], texts
     for seed in SEEDS:
         if repeated:
-            pieces = cut(_pieces(pieces, left))
+            pieces = store(_pieces(pieces, left))
         compared = _compare(_suffixes(pieces, seed))
         repeated.append(compared.where("before = 2 OR after = 2").select("id", "copy", "at", "length"))
         # One that repeats others stays as well if it borders on suffixes with the same string only.

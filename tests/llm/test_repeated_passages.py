@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 
@@ -10,6 +11,7 @@ import pytest
 
 from cellgauge.llm import repeated_passages
 from cellgauge.llm.repeated_passages import WINDOW, multikey_order, remove_repeated
+from cellgauge.session import shared_folder
 
 SCHEMA = "doc_id long, text string, id string, copy int, piece long"
 
@@ -86,3 +88,17 @@ def test_multikey_order(different):
     assert sorted(order.tolist()) == list(range(500))
     pairs = list(zip(first[order].tolist(), second[order].tolist()))
     assert pairs == sorted(pairs)
+
+
+def test_suffixes_take_less_room_than_the_texts(spark):
+    """What is kept between the steps lies in the shared folder, and a corpus has a suffix for about 70 bytes."""
+    def kept() -> int:
+        folder = shared_folder(spark).removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+    source = random.Random(3)
+    rows = [(i, "".join(source.choices("abcdefgh", k=20_000))) for i in range(100)]
+    before = kept()
+    removed = repeated_passages.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert kept() - before < 0.7 * 100 * 20_000
+    assert removed.where("size(removed) > 0").count() == 0
