@@ -6,12 +6,13 @@ range condition as a nested-loop join, so the joins here are equi-joins on cells
 
 Counts and range totals (:func:`box_totals`, :func:`box_sums`) don't compare
 towers one by one.  A degree of longitude is divided into 8 and into 64 parts,
-and a box is cut into the fewest such columns, about sixteen.  For each column
+and a box is made of the fewest such columns, about ten.  For each column
 and degree of latitude there is one row with the totals of its 64 steps of
-latitude, of which a box adds up those that it covers whole.  Only in the
+latitude, of which a box adds up those that it covers whole.  Where that takes
+fewer columns, a box takes a larger one and subtracts what juts out.  Only in the
 outermost 1/64 degree, which the box covers in part, are its towers tested
 singly.  So one join answers sparse and crowded places alike: a box takes about
-sixty places, and each tower adds to three columns and to the two strips in
+forty places, and each tower adds to three columns and to the two strips in
 which a box edge could meet it.
 
 The places of all boxes can be far more than the points they come from, so they
@@ -60,24 +61,29 @@ def point_boxes(points: DataFrame, x: str = "x", y: str = "y",
     )
 
 
-def _part(side: int, at: Column) -> Column:
-    return F.struct(F.lit(side).alias("side"), at.cast("long").alias("at"))
+def _part(side: int, at: Column, sign: int = 1) -> Column:
+    return F.struct(F.lit(side).alias("side"), at.cast("long").alias("at"), F.lit(sign).alias("sign"))
 
 
-def _run(side: int, first: Column, end: Column) -> Column:
+def _run(side: int, first: Column, end: Column, sign: int = 1) -> Column:
     """The parts of a size from ``first`` up to ``end``, which is not included."""
-    return F.when(first < end, F.transform(F.sequence(first, end - 1), lambda at: _part(side, at))).otherwise(
-        F.array().cast("array<struct<side: int, at: bigint>>"))
+    return F.when(first < end, F.transform(F.sequence(first, end - 1), lambda at: _part(side, at, sign))).otherwise(
+        F.array().cast("array<struct<side: int, at: bigint, sign: int>>"))
 
 
 def _whole_parts(low: str, high: str) -> Column:
-    """The fewest parts that fill an interval of two degrees or more, up to its partly covered ends."""
+    """The fewest parts that make up an interval of two degrees or more, without its partly covered ends.
+
+    Larger parts begin and end at the nearest boundary; what they lack is added in smaller
+    ones (sign 1), and what they have too much is subtracted (sign -1).
+    """
     first, end = F.ceil(F.col(low) * FINEST), F.floor(F.col(high) * FINEST)
     runs = []
     for side in reversed(SIDES[1:]):
-        # The first and last boundaries of larger parts, counted in these.
-        inner_first, inner_end = F.shiftright(first + 7, 3), F.shiftright(end, 3)
-        runs += [_run(side, first, inner_first * 8), _run(side, inner_end * 8, end)]
+        # The nearest boundaries of larger parts, counted in these.
+        inner_first, inner_end = F.shiftright(first + 4, 3), F.shiftright(end + 4, 3)
+        runs += [_run(side, first, inner_first * 8), _run(side, inner_first * 8, first, -1),
+                 _run(side, inner_end * 8, end), _run(side, end, inner_end * 8, -1)]
         first, end = inner_first, inner_end
     return F.concat(*runs, _run(SIDES[0], first, end))
 
@@ -89,10 +95,11 @@ def _ends(low: str, high: str) -> Column:
 
 
 def _box_places(boxes: DataFrame) -> DataFrame:
-    """The places whose towers a box takes: columns of whole parts, and the strips along its edges."""
+    """The places whose towers a box adds or subtracts: columns of whole parts, and the strips along its edges."""
     def pairs(xs: Column, ys: Column) -> Column:
         return F.flatten(F.transform(xs, lambda a: F.transform(ys, lambda b: F.struct(
-            a["side"].alias("side_x"), a["at"].alias("at_x"), b["side"].alias("side_y"), b["at"].alias("at_y")))))
+            a["side"].alias("side_x"), a["at"].alias("at_x"), b["side"].alias("side_y"), b["at"].alias("at_y"),
+            a["sign"].alias("sign")))))
 
     def strips(ends: Column) -> Column:
         return F.transform(ends, lambda at: _part(FINEST, at))
@@ -123,22 +130,24 @@ def tower_totals(towers: DataFrame, by: list[str] | None = None) -> DataFrame:
     by = by or []
     served = towers.where(is_served() & is_finite("lon") & is_finite("lat") & F.col("range").isNotNull())
 
+    # Both kinds of places are made from these, so the towers are read and shuffled once.
+    positions = served.groupBy("radio", *by, "lon", "lat").agg(F.count(F.lit(1)).alias("n"), F.sum("range").alias("total"))
+
     def part(side: int, coordinate: str) -> Column:
-        return _part(side, F.floor(F.col(coordinate) * (side or 1)))
+        return F.floor(F.col(coordinate) * (side or 1)).cast("long")
 
-    def added_up(sides: list[tuple[int, int]], *within: str) -> DataFrame:
-        places = [F.struct(part(a, "lon").alias("x"), part(b, "lat").alias("y")) for a, b in sides]
-        return (served.select("radio", *by, "range", "lon", "lat", F.floor(F.col("lat") * FINEST).alias("step"),
-                              F.explode(F.array(*places)).alias("place"))
-                .groupBy("radio", *by, F.col("place.x.side").alias("side_x"), F.col("place.x.at").alias("at_x"),
-                         F.col("place.y.side").alias("side_y"), F.col("place.y.at").alias("at_y"), *within)
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("range").alias("total")))
+    def at_places(sides: list[tuple[int, int]]) -> DataFrame:
+        places = [F.struct(F.lit(a).alias("side_x"), part(a, "lon").alias("at_x"), F.lit(b).alias("side_y"), part(b, "lat").alias("at_y"))
+                  for a, b in sides]
+        return positions.select("*", F.explode(F.array(*places)).alias("place")).select("*", "place.*").drop("place")
 
     keys = ["radio", *by, *_PLACE]
-    columns = (added_up([(side, SIDES[0]) for side in SIDES], "step").groupBy(*keys)
+    columns = (at_places([(side, SIDES[0]) for side in SIDES])
+               .groupBy(*keys, F.floor(F.col("lat") * FINEST).alias("step"))
+               .agg(F.sum("n").alias("n"), F.sum("total").alias("total")).groupBy(*keys)
                .agg(F.sum("n").alias("n"), F.sum("total").alias("total"),
                     F.collect_list(F.struct("step", "n", "total")).alias("steps")))
-    strips = added_up([(FINEST, SINGLY), (SINGLY, FINEST)], "lon", "lat")
+    strips = at_places([(FINEST, SINGLY), (SINGLY, FINEST)])
     return strips.unionByName(columns, allowMissingColumns=True).withColumn("cx", _degree())
 
 
@@ -162,23 +171,33 @@ def _whole_range(low: str, high: str) -> tuple[Column, Column]:
     return F.ceil(F.col(low) * FINEST), F.floor(F.col(high) * FINEST)
 
 
-def _covered(name: str) -> Column:
-    """``n`` or ``total`` of a place; of a column, its steps of latitude that the box covers whole."""
-    first, end = _whole_range("lat_min", "lat_max")
-    some = F.aggregate("steps", F.lit(0).cast("long"), lambda total, step: total + F.when(
-        (step["step"] >= first) & (step["step"] < end), step[name]).otherwise(F.lit(0)))
-    whole = (first <= F.col("at_y") * FINEST) & (end >= (F.col("at_y") + 1) * FINEST)
-    return F.when(F.col("steps").isNull() | whole, F.col(name)).otherwise(some)
+def _covered() -> Column:
+    """``n`` and ``total`` of a place; of a column, of its steps of latitude that the box covers whole."""
+    def both(n: Column, total: Column) -> Column:
+        return F.struct(n.cast("long").alias("n"), total.cast("long").alias("total"))
+
+    some = F.aggregate("steps", both(F.lit(0), F.lit(0)), lambda sums, step: F.when(
+        (step["step"] >= F.col("first_step")) & (step["step"] < F.col("end_step")),
+        both(sums["n"] + step["n"], sums["total"] + step["total"])).otherwise(sums))
+    whole = (F.col("first_step") <= F.col("at_y") * FINEST) & (F.col("end_step") >= (F.col("at_y") + 1) * FINEST)
+    return F.when(F.col("steps").isNull() | whole, both(F.col("n"), F.col("total"))).otherwise(some)
 
 
 def _contributions(points: DataFrame, totals: DataFrame, x: str, y: str, by: list[str], half: int) -> DataFrame:
     """Rows (x, y, radio, ``by``, n, total) whose sums are the box totals of the distinct points."""
-    boxes = _box_places(_with_edges(points.select(x, y).distinct(), x, y, half))
+    places = _box_places(_with_edges(points.select(x, y).distinct(), x, y, half))
+    # A point has many places.  Of its box, each is shuffled with what it needs: columns with
+    # the steps of latitude, and the strips, where towers are tested singly, with the edges.
+    strip = (F.col("side_x") == SINGLY) | (F.col("side_y") == SINGLY)
+    first, end = _whole_range("lat_min", "lat_max")
+    places = places.select(x, y, "cx", *_PLACE, "sign", F.when(~strip, first).alias("first_step"), F.when(~strip, end).alias("end_step"),
+                           *[F.when(strip, F.col(edge)).alias(edge) for edge in ("lon_min", "lon_max", "lat_min", "lat_max")])
     # A tower in the strips along both axes counts for the one along the longitude only.
     first, end = _whole_range("lon_min", "lon_max")
     singly = _in_box() & ((F.col("side_y") == SINGLY) | F.floor(F.col("lon") * FINEST).between(first, end - 1))
-    return (boxes.hint("merge").join(totals, ["cx", *_PLACE]).where(F.col("lon").isNull() | singly)
-            .select(x, y, "radio", *by, _covered("n").alias("n"), _covered("total").alias("total")))
+    found = places.hint("merge").join(totals, ["cx", *_PLACE]).where(F.col("lon").isNull() | singly)
+    return found.select(x, y, "radio", *by, "sign", _covered().alias("covered")).select(
+        x, y, "radio", *by, *[(F.col("sign") * F.col(f"covered.{name}")).alias(name) for name in ("n", "total")])
 
 
 def box_totals(points: DataFrame, towers: DataFrame, x: str = "x", y: str = "y",

@@ -5,9 +5,12 @@ from __future__ import annotations
 
 import re
 import tempfile
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from cellgauge.operators import spatial
 from cellgauge.operators.clean import clean_towers
 from cellgauge.plans import coverage, exports, lookups, quality, timeline
 from cellgauge.sources import store, tables
@@ -51,7 +54,7 @@ BOX_JOBS = [
 
 @pytest.mark.parametrize("job", BOX_JOBS, ids=[j.__name__ for j in BOX_JOBS])
 def test_places_of_boxes_are_shuffled(spark, sf001, job):
-    """A point has about sixty places, so even a small table of points may be too large to broadcast."""
+    """A point has about forty places, so even a small table of points may be too large to broadcast."""
     joins = re.findall(r"\) (\w+Join)\b.*\nLeft keys \[5\]: \[cx#", _plan(job(spark, sf001)))
     assert joins and set(joins) == {"SortMergeJoin"}
 
@@ -74,3 +77,11 @@ def test_store_reads_prune_radio_folders(spark, sf001):
 def test_box_filter_pushes_bounds(spark, sf001):
     plan = _plan(coverage.filter_bounding_box(spark, sf001))
     assert "GreaterThanOrEqual(lon,-101.63)" in plan and "LessThanOrEqual(lat,35.53)" in plan
+
+
+def test_boxes_take_few_places(spark):
+    """Each place of a box is shuffled, so the answers for many points cost as much as their boxes have places."""
+    steps = spark.range(1000).select((F.col("id") * Decimal("0.001")).cast("decimal(9,6)").alias("x"))
+    points = steps.select("x", (F.col("x") + Decimal("0.0005")).cast("decimal(9,6)").alias("y"))
+    places = spatial._box_places(spatial._with_edges(points, "x", "y", 1))
+    assert places.count() < 45 * 1000
